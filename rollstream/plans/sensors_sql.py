@@ -88,3 +88,18 @@ SELECT reading_id, sensor_id, ts_ms, temperature FROM readings WHERE temperature
 LABELS_AND_IDS_SQL = """
 SELECT label AS value, 'zhongwen' AS tag FROM sensors
 UNION ALL SELECT CAST(reading_id AS VARCHAR), 'shuzi' FROM readings"""
+
+RUNNING_MIN_MAX_SQL = """
+SELECT reading_id, sensor_id, first_value(ts_ms) OVER w AS first_ts_ms,
+       min(temperature) OVER w AS temp_min, max(temperature) OVER w AS temp_max
+FROM readings""" + _W
+
+READINGS_SQL = "SELECT reading_id, sensor_id, ts_ms, temperature FROM readings"
+
+# Whole-number doubles print with '.0'; two-decimal values print as stored.
+READING_LINES_SQL = """
+SELECT reading_id,
+       'SensorReading(' || sensor_id || ',' || coalesce(CAST(ts_ms AS VARCHAR), 'null') || ','
+       || coalesce(CASE WHEN temperature = round(temperature) THEN CAST(CAST(temperature AS BIGINT) AS VARCHAR) || '.0'
+                        ELSE CAST(temperature AS VARCHAR) END, 'null') || ')' AS line
+FROM readings"""
