@@ -103,3 +103,32 @@ SELECT reading_id,
        || coalesce(CASE WHEN temperature = round(temperature) THEN CAST(CAST(temperature AS BIGINT) AS VARCHAR) || '.0'
                         ELSE CAST(temperature AS VARCHAR) END, 'null') || ')' AS line
 FROM readings"""
+
+_TEMP_TEXT = """coalesce(CASE WHEN temperature = round(temperature)
+                          THEN CAST(CAST(temperature AS BIGINT) AS VARCHAR) || '.0'
+                          ELSE CAST(temperature AS VARCHAR) END, 'null')"""
+
+LATEST_TEMPERATURE_HASH_SQL = """
+SELECT sensor_id AS field, """ + _TEMP_TEXT + """ AS value FROM (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY reading_id DESC) AS rn
+  FROM readings) WHERE rn = 1"""
+
+ROLLUP_MESSAGES_SQL = """
+SELECT encode(sensor_id) AS key,
+       '(' || sensor_id || ',' || coalesce(CAST(ts_ms AS VARCHAR), 'null') || ','
+       || coalesce(CAST(sum(CAST(temperature AS DECIMAL(18,2))) OVER w AS VARCHAR), 'null') || ','
+       || CAST(count(*) OVER w AS VARCHAR) || ')' AS value
+FROM readings""" + _W
+
+ROUTED_READINGS_SQL = """
+SELECT CASE WHEN temperature > 30.0 THEN 'alerts' ELSE 'archive' END AS sink, reading_id,
+       'SensorReading(' || sensor_id || ',' || coalesce(CAST(ts_ms AS VARCHAR), 'null') || ','
+       || """ + _TEMP_TEXT + """ || ')' AS value
+FROM readings"""
+
+SENSOR_LAST_TOTALS_SQL = """
+SELECT sensor_id, max(CASE WHEN rn = 1 THEN ts_ms END) AS last_ts_ms,
+       CAST(sum(CAST(temperature AS DECIMAL(18,2))) AS DOUBLE) AS temp_sum, count(*) AS cnt
+FROM (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY reading_id DESC) AS rn
+      FROM readings)
+GROUP BY sensor_id"""

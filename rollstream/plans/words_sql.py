@@ -68,3 +68,51 @@ TOKEN_PAIRS_OR_NULL_SQL = _SPACE_TOKENS + """
 SELECT line_id, pos, CASE WHEN word = '' THEN NULL ELSE word END AS word,
        CASE WHEN word = '' THEN NULL ELSE 1 END::INTEGER AS cnt
 FROM space_tokens"""
+
+_RUNNING = _SPACE_TOKENS.rstrip() + """,
+running AS (
+  SELECT line_id, pos, word,
+         row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS cnt
+  FROM space_tokens WHERE word <> '')
+"""
+
+WORD_TOTAL_LINES_SQL = (
+    _WHITESPACE_TOKENS + "SELECT '(' || word || ',' || CAST(count(*) AS VARCHAR) || ')' AS value "
+    "FROM ws_tokens GROUP BY word"
+)
+
+RUNNING_WHITESPACE_COUNT_LINES_SQL = _WHITESPACE_TOKENS + """
+SELECT '(' || word || ',' || CAST(row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS VARCHAR) || ')' AS value
+FROM ws_tokens"""
+
+WORD_TO_TOTAL_HASH_SQL = _RUNNING + """
+SELECT word AS field, CAST(max(cnt) AS VARCHAR) AS value FROM running GROUP BY word"""
+
+COUNT_TO_LAST_WORD_HASH_SQL = _RUNNING + """
+SELECT CAST(cnt AS VARCHAR) AS field, arg_max(word, {'l': line_id, 'p': pos}) AS value
+FROM running GROUP BY cnt"""
+
+RUNNING_COUNT_DOCS_SQL = _RUNNING + """
+SELECT word, CAST(cnt AS VARCHAR) AS "count" FROM running"""
+
+WORD_DOCS_BY_ID_SQL = _RUNNING + """
+SELECT word AS doc_id, word, CAST(max(cnt) AS VARCHAR) AS "count" FROM running GROUP BY word"""
+
+RUNNING_COUNT_MESSAGES_SQL = _RUNNING + """
+SELECT NULL::BLOB AS key, '(' || word || ',' || CAST(cnt AS VARCHAR) || ')' AS value,
+       'wordcount' AS topic
+FROM running"""
+
+RUNNING_COUNTS_TO_TWO_SINKS_SQL = _RUNNING + """
+SELECT s.sink, '(' || word || ',' || CAST(cnt AS VARCHAR) || ')' AS value
+FROM running, (VALUES ('kafka'), ('text')) s(sink)"""
+
+LINES_BY_FILE_SQL = "SELECT file_path, line_no, value FROM text_lines"
+
+UPSERTED_WORD_TOTALS_SQL = _RUNNING + """,
+totals AS (SELECT word, max(cnt) AS cnt FROM running GROUP BY word)
+SELECT w.word, CAST(coalesce(t.cnt, w.count) AS INTEGER) AS count
+FROM word_totals w LEFT JOIN totals t ON t.word = w.word
+UNION ALL
+SELECT t.word, CAST(t.cnt AS INTEGER) FROM totals t
+WHERE NOT EXISTS (SELECT 1 FROM word_totals w WHERE w.word = t.word)"""

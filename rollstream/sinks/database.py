@@ -47,17 +47,48 @@ class UpsertTable:
     def _q(self, name: str) -> str:
         return '"' + name.replace('"', '""') + '"'
 
-    def ensure_staging(self, types: dict[str, str]) -> None:
+    def create(self, types: dict[str, str], primary_key: bool = False, extra: str = "") -> None:
+        """Create the target (if missing) and the staging table.  ``types``
+        maps key and value columns to SQL types; ``extra`` adds further
+        target column definitions."""
         cols = ", ".join(f"{self._q(c)} {types[c]}" for c in [*self.keys, *self.values])
+        pk = f", PRIMARY KEY ({', '.join(self._q(k) for k in self.keys)})" if primary_key else ""
+        more = f", {extra}" if extra else ""
         con = self.connect()
         try:
-            con.cursor().execute(
+            cur = con.cursor()
+            cur.execute(f"CREATE TABLE IF NOT EXISTS {self._q(self.table)} ({cols}{more}{pk})")
+            cur.execute(
                 f"CREATE TABLE IF NOT EXISTS {self._q(self.staging)} (batch_id BIGINT, {cols})"
             )
             con.commit()
         finally:
             con.close()
 
+    def append(self, df: DataFrame, columns: list[str]) -> None:
+        """Plain inserts of ``columns`` from the executors (no key matching)."""
+        connect, table, chunk = self.connect, self._q(self.table), self.chunk
+        names = ", ".join(self._q(c) for c in columns)
+        sql = f"INSERT INTO {table} ({names}) VALUES ({', '.join([self.mark] * len(columns))})"
+
+        def send(rows: Iterable) -> None:
+            con = connect()
+            try:
+                cur = con.cursor()
+                buf = []
+                for r in rows:
+                    buf.append(tuple(r[c] for c in columns))
+                    if len(buf) >= chunk:
+                        cur.executemany(sql, buf)
+                        buf = []
+                if buf:
+                    cur.executemany(sql, buf)
+                con.commit()
+            finally:
+                con.close()
+
+        df.select(*columns).foreachPartition(send)
+
     def stage(self, df: DataFrame, batch_id: int) -> None:
         """Write the batch into the staging table from the executors."""
         connect, staging, chunk = self.connect, self._q(self.staging), self.chunk

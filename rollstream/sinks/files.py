@@ -34,8 +34,10 @@ class RecordFolder:
             df.write.mode("overwrite").parquet(target)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.text if self.text else spark.read.parquet
-        return reader(self.path).drop("batch_id")
+        if self.text:
+            # Lines are written with LF; a CR inside a record is data.
+            return spark.read.option("lineSep", "\n").text(self.path).drop("batch_id")
+        return spark.read.parquet(self.path).drop("batch_id")
 
 
 def print_lines(df: DataFrame, value, label: str | None = None, path: str | None = None) -> DataFrame:
