@@ -35,8 +35,8 @@ def rolling_stream(
     """Append running aggregates to every record of a (streaming) DataFrame.
 
     Output columns: ``passthrough`` (default: all input columns) followed by
-    one column per aggregate.  Works on batch DataFrames too, where it equals
-    ``rolling`` but runs through Python.
+    one column per aggregate.  ``df`` must be a streaming DataFrame; on a
+    table use ``rolling``, which gives the same rows.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     order = [order_by] if isinstance(order_by, str) else list(order_by)
