@@ -61,6 +61,18 @@ class UpsertTable:
             cur.execute(
                 f"CREATE TABLE IF NOT EXISTS {self._q(self.staging)} (batch_id BIGINT, {cols})"
             )
+            keys = ", ".join(self._q(k) for k in self.keys)
+            # The merge looks staged rows up by (batch, key) and target rows
+            # by key; without these indexes it is quadratic.
+            cur.execute(
+                f"CREATE INDEX IF NOT EXISTS {self._q(self.staging + '_by_key')} "
+                f"ON {self._q(self.staging)} (batch_id, {keys})"
+            )
+            if not primary_key:
+                cur.execute(
+                    f"CREATE INDEX IF NOT EXISTS {self._q(self.table + '_by_key')} "
+                    f"ON {self._q(self.table)} ({keys})"
+                )
             con.commit()
         finally:
             con.close()
