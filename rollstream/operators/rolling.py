@@ -180,33 +180,28 @@ class running_sum(RunningAgg):
         (s,) = state
         v = values[0]
         has = v.notna().to_numpy()
-        if self.as_long:
-            arr = v.fillna(0).to_numpy(dtype="int64")
-            cum = np.cumsum(arr) + (s or 0)
-        elif self.scale is None:
-            arr = v.fillna(0.0).to_numpy(dtype="float64")
-            cum = np.cumsum(arr) + (s or 0.0)
+        integer = self.as_long or self.scale is not None
+        if integer:
+            cum = np.cumsum(v.fillna(0).to_numpy(dtype="int64")) + (s or 0)
         else:
-            arr = v.fillna(0).to_numpy(dtype="int64")
-            cum = np.cumsum(arr) + (s or 0)
+            cum = np.cumsum(v.fillna(0.0).to_numpy(dtype="float64")) + (s or 0.0)
         seen = np.logical_or.accumulate(has) | (s is not None)
-        out = pd.Series(cum, dtype=cum.dtype).where(seen, None).astype(object)
-        out[~seen] = None
         new = s
         if len(cum) and seen[-1]:
-            new = float(cum[-1]) if self.scale is None and not self.as_long else int(cum[-1])
+            new = int(cum[-1]) if integer else float(cum[-1])
         if self.as_long:
-            return [None if x is None else int(x) for x in out], (new,)
-        if self.scale is not None:
-            scaled = [None if x is None else int(x) / 10 ** self.scale for x in out]
-            if self.as_decimal:
-                from decimal import Decimal
-
-                scaled = [
-                    None if x is None else Decimal(int(x)).scaleb(-self.scale) for x in out
-                ]
-            return scaled, (new,)
-        return [None if x is None else float(x) for x in out], (new,)
+            out = pd.array(cum, dtype="Int64")
+        elif self.scale is None:
+            out = pd.array(cum, dtype="Float64")
+        elif self.as_decimal:
+            from decimal import Decimal
+
+            out = [Decimal(int(x)).scaleb(-self.scale) for x in cum]
+            return [x if ok else None for x, ok in zip(out, seen)], (new,)
+        else:
+            out = pd.array(cum / float(10**self.scale), dtype="Float64")
+        out[~seen] = pd.NA
+        return out, (new,)
 
 
 @dataclass

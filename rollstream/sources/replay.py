@@ -10,6 +10,10 @@ sub-ranges are read in parallel on executors with predicate pushdown, so no
 rows pass through the driver.  Restarts resume after the last committed
 offset from the query's checkpoint.
 
+Because an offset is a reading id, files must land in id order: a file
+whose ids are all at or below the committed offset is never read.  Landing
+a reading id range per file, in order, meets this.
+
 The same class serves batch reads (``spark.read.format(...)``).
 
 Options: ``path`` (required), ``order_column`` (default ``reading_id``),
@@ -48,19 +52,29 @@ def _dataset(path: str):
     return ds.dataset(local_path(path), format="parquet")
 
 
-def _row_group_stats(path: str, column: str) -> list[tuple[int, int, int]]:
-    """(min, max, rows) of ``column`` for every row group, from the footers."""
+def _row_group_stats(path: str, column: str, cache: dict | None = None) -> list[tuple[int, int, int]]:
+    """(min, max, rows) of ``column`` for every row group, from the footers.
+
+    Landed files never change, so a ``cache`` keyed by file path lets a
+    long-running stream read each footer once instead of on every trigger."""
     import pyarrow.parquet as pq
 
     stats = []
     for frag in _dataset(path).get_fragments():
+        if cache is not None and frag.path in cache:
+            stats += cache[frag.path]
+            continue
         md = pq.ParquetFile(frag.path, filesystem=frag.filesystem).metadata
         idx = md.schema.names.index(column)
+        found = []
         for g in range(md.num_row_groups):
             rg = md.row_group(g)
             st = rg.column(idx).statistics
             if rg.num_rows and st is not None and st.has_min_max:
-                stats.append((int(st.min), int(st.max), rg.num_rows))
+                found.append((int(st.min), int(st.max), rg.num_rows))
+        if cache is not None:
+            cache[frag.path] = found
+        stats += found
     return stats
 
 
@@ -118,9 +132,10 @@ class ReplayStreamReader(DataSourceStreamReader):
         self.column = options.get("order_column", "reading_id")
         self.rows = int(options.get("rows_per_partition", 1_000_000))
         self.names = names
+        self.footers: dict = {}
 
     def _bounds(self):
-        stats = _row_group_stats(self.path, self.column)
+        stats = _row_group_stats(self.path, self.column, self.footers)
         if not stats:
             return stats, None, None
         return stats, min(s[0] for s in stats), max(s[1] for s in stats)
@@ -134,7 +149,7 @@ class ReplayStreamReader(DataSourceStreamReader):
         return {"after": hi if hi is not None else -1}
 
     def partitions(self, start, end):
-        stats = _row_group_stats(self.path, self.column)
+        stats = _row_group_stats(self.path, self.column, self.footers)
         return _plan_ranges(stats, int(start["after"]), int(end["after"]), self.rows)
 
     def read(self, partition):

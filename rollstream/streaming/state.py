@@ -78,7 +78,7 @@ def rolling_stream(
             st = stored[a:b] if stored is not None else aggs[n].empty_state()
             vals = [pdf[f"_r{i}_a{j}"] for j in range(widths[i])]
             res, st2 = aggs[n].fold(vals, tuple(st))
-            out[n] = list(res) if not isinstance(res, pd.Series) else res.to_numpy()
+            out[n] = res.array if isinstance(res, pd.Series) else res
             new_state += list(st2)
         state.update(tuple(new_state))
         yield out
