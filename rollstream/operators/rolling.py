@@ -400,20 +400,67 @@ def _order_cols(order_by) -> list[Column]:
     return [col_of(c) for c in ([order_by] if isinstance(order_by, (str, Column)) else order_by)]
 
 
+def hot_key_blocks(src: DataFrame, keys: list[str], lead: Column, skew: SkewSplit) -> DataFrame:
+    """Add ``_blk`` and ``_hot`` to ``src``.
+
+    Keys with more than ``skew.hot_rows`` rows (the ``skew.max_hot_keys``
+    largest) are hot: their rows get a block number from the leading order
+    column, so each block is a contiguous order range of about
+    ``skew.block_rows`` rows (nulls first, as block -1).  Every other row is
+    in block 0.  The hot-key list is bounded by ``max_hot_keys``, which is
+    what makes broadcasting it safe at any input size.
+    """
+    stats = (
+        src.groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min(lead).alias("_lo"),
+            F.max(lead).alias("_hi"),
+        )
+        .where(F.col("_n") > F.lit(skew.hot_rows))
+        .orderBy(F.desc("_n"))
+        .limit(skew.max_hot_keys)
+        .select(
+            *keys,
+            "_lo",
+            "_hi",
+            F.ceil(F.col("_n") / F.lit(float(skew.block_rows))).alias("_nb"),
+        )
+    )
+    tagged = src.join(F.broadcast(stats), on=keys, how="left")
+    span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
+    block = (
+        F.when(F.col("_nb").isNull(), F.lit(0))
+        .when(lead.isNull(), F.lit(-1))
+        .otherwise(
+            F.floor((lead - F.col("_lo")).cast("double") * F.col("_nb").cast("double") / span)
+        )
+        .cast("long")
+    )
+    return tagged.select(
+        *[F.col(c) for c in src.columns],
+        block.alias("_blk"),
+        F.col("_nb").isNotNull().alias("_hot"),
+    )
+
+
 def rolling(
     df: DataFrame,
     keys: list[str] | str,
     order_by,
     aggs: dict[str, RunningAgg],
     skew: SkewSplit | None = SkewSplit(),
+    finished: bool = True,
 ) -> DataFrame:
     """Append one column per aggregate holding its running value.
 
     ``keys`` are column names; ``order_by`` is a column name or list of them,
     ascending, and should be unique within a key (rows that tie must be
     identical for the result to be deterministic).  ``skew=None`` runs a plain
-    cumulative window.
+    cumulative window.  ``finished=False`` returns each aggregate's internal
+    running value (before ``finish``), for callers that merge it further.
     """
+    done = (lambda a, c: a.finish(c)) if finished else (lambda a, c: c)
     if df.isStreaming:
         raise ValueError("rolling() is for tables; use rollstream.streaming.rolling_stream")
     keys = [keys] if isinstance(keys, str) else list(keys)
@@ -433,42 +480,10 @@ def rolling(
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )
-        outs = [aggs[n].finish(aggs[n].within(refs[i], w)).alias(n) for i, n in enumerate(names)]
+        outs = [done(aggs[n], aggs[n].within(refs[i], w)).alias(n) for i, n in enumerate(names)]
         return src.select(*[F.col(c) for c in base_cols], *outs)
 
-    lead = order[0]
-    stats = (
-        src.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min(lead).alias("_lo"),
-            F.max(lead).alias("_hi"),
-        )
-        .where(F.col("_n") > F.lit(skew.hot_rows))
-        .orderBy(F.desc("_n"))
-        .limit(skew.max_hot_keys)
-        .select(
-            *keys,
-            "_lo",
-            "_hi",
-            F.ceil(F.col("_n") / F.lit(float(skew.block_rows))).alias("_nb"),
-        )
-    )
-    tagged = src.join(F.broadcast(stats), on=keys, how="left")
-    span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-    block = (
-        F.when(F.col("_nb").isNull(), F.lit(0))
-        .when(lead.isNull(), F.lit(-1))
-        .otherwise(
-            F.floor((lead - F.col("_lo")).cast("double") * F.col("_nb").cast("double") / span)
-        )
-        .cast("long")
-    )
-    tagged = tagged.select(
-        *[F.col(c) for c in src.columns],
-        block.alias("_blk"),
-        F.col("_nb").isNotNull().alias("_hot"),
-    )
+    tagged = hot_key_blocks(src, keys, order[0], skew)
 
     w_in = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -493,7 +508,7 @@ def rolling(
     joined = windowed.join(carry, on=[*keys, "_blk"], how="left")
     has_prev = F.coalesce(F.col("_prev"), F.lit(0)) > F.lit(0)
     outs = [
-        aggs[n].finish(aggs[n].merge(F.col(f"_c{i}"), F.col(f"_in{i}"), has_prev)).alias(n)
+        done(aggs[n], aggs[n].merge(F.col(f"_c{i}"), F.col(f"_in{i}"), has_prev)).alias(n)
         for i, n in enumerate(names)
     ]
     return joined.select(*[F.col(c) for c in base_cols], *outs)

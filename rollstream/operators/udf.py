@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rollstream.operators.rolling import SkewSplit, hot_key_blocks
+
 
 def map_rows(fn: Callable[..., pd.DataFrame | pd.Series], return_type) -> Callable[..., Column]:
     """One row to one row: ``fn`` takes pandas Series (one per argument
@@ -113,37 +115,125 @@ def ordered_fold(
     out_fields: list[str],
     schema: str | T.StructType,
     passthrough: list[str],
+    merge: Callable[[tuple, tuple], tuple] | None = None,
+    acc_schema: str | T.StructType | None = None,
+    skew: SkewSplit | None = SkewSplit(),
 ) -> DataFrame:
     """Run an opaque reducer as a running fold per key.
 
     The first record of a key becomes ``init(record)``; each later one
     ``reducer(acc, record)``.  Every record emits ``passthrough`` columns
-    plus the accumulator's ``out_fields``.  Rows are hash-partitioned by key
-    and sorted by ``(keys, order_by)`` within partitions, then folded while
-    streaming through Arrow batches, so a key's state never has to fit in one
-    batch and no group is materialised.  An opaque reducer cannot be split
-    across tasks, so a key's rows stay in one task.
+    plus the accumulator's ``out_fields``.  Rows are hash-partitioned and
+    sorted within partitions, then folded while streaming through Arrow
+    batches, so no group is ever materialised in memory.
+
+    Without ``merge`` a key's rows stay in one task, since an opaque left
+    fold cannot be split.  With ``merge`` (combine the accumulators of two
+    consecutive runs of records; ``acc_schema`` types the accumulator) hot
+    keys are cut into order blocks, as in ``rolling``:
+
+    1. each block of a hot key is folded on its own to one accumulator;
+    2. per key, the block accumulators are prefix-merged in block order into
+       the accumulator carried into each block (a small table);
+    3. every block is folded again, starting from its carried accumulator,
+       which is sorted in front of the block's records as a header row.
     """
     out_schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
     cols = list(dict.fromkeys([*keys, *order_by, *passthrough, *df.columns]))
-    arranged = df.select(*cols).repartition(*[F.col(k) for k in keys]).sortWithinPartitions(
-        *keys, *order_by
-    )
+    src = df.select(*cols)
     names = out_schema.fieldNames()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def emit_row(rec, acc):
+        out = dict(zip(out_fields, acc))
+        return [rec[c] if c in passthrough else out[c] for c in names]
+
+    if merge is None or skew is None:
+        arranged = src.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order_by)
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            current, acc = object(), None
+            for pdf in batches:
+                rows = []
+                for rec in _records(pdf):
+                    key = tuple(rec[k] for k in keys)
+                    if key != current:
+                        current, acc = key, init(rec)
+                    else:
+                        acc = reducer(acc, rec)
+                    rows.append(emit_row(rec, acc))
+                yield pd.DataFrame.from_records(rows, columns=names)
+
+        return arranged.mapInPandas(run, out_schema)
+
+    acc_type = T._parse_datatype_string(acc_schema) if isinstance(acc_schema, str) else acc_schema
+    acc_names = acc_type.fieldNames()
+    acc_cols = [f"_acc_{n}" for n in acc_names]
+    key_fields = [f for f in src.schema.fields if f.name in keys]
+    tagged = hot_key_blocks(src, keys, F.col(order_by[0]), skew)
+
+    # 1. one accumulator per block of a hot key
+    block_schema = T.StructType(
+        key_fields
+        + [T.StructField("_blk", T.LongType())]
+        + [T.StructField(c, f.dataType) for c, f in zip(acc_cols, acc_type.fields)]
+    )
+
+    def fold_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, acc, out = None, None, []
+        for pdf in batches:
+            for rec in _records(pdf):
+                group = (tuple(rec[k] for k in keys), rec["_blk"])
+                if group != current:
+                    if current is not None:
+                        out.append([*current[0], current[1], *acc])
+                    current, acc = group, init(rec)
+                else:
+                    acc = reducer(acc, rec)
+        if current is not None:
+            out.append([*current[0], current[1], *acc])
+        yield pd.DataFrame.from_records(out, columns=block_schema.fieldNames())
+
+    hot = tagged.where("_hot").repartition(*keys, "_blk").sortWithinPartitions(*keys, "_blk", *order_by)
+    blocks = hot.mapInPandas(fold_blocks, block_schema)
+
+    # 2. the accumulator carried into each block: merge of all earlier blocks
+    def carry_in(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_blk", kind="stable")
+        running, out = None, []
+        for rec in _records(pdf):
+            acc = tuple(rec[c] for c in acc_cols)
+            if running is not None:
+                out.append([*(rec[k] for k in keys), rec["_blk"], *running])
+            running = acc if running is None else merge(running, acc)
+        return pd.DataFrame.from_records(out, columns=block_schema.fieldNames())
+
+    carried = blocks.groupBy(*keys).applyInPandas(carry_in, block_schema)
+
+    # 3. fold every block from its carried accumulator
+    rows = tagged.select(*cols, "_blk", F.lit(1).alias("_kind"))
+    heads = carried.select(*keys, "_blk", F.lit(0).alias("_kind"), *acc_cols)
+    both = rows.unionByName(heads, allowMissingColumns=True)
+    arranged = both.repartition(*keys, "_blk").sortWithinPartitions(*keys, "_blk", "_kind", *order_by)
+
+    def run_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, acc = object(), None
         for pdf in batches:
-            rows = []
-            for rec in pdf.to_dict("records"):
-                rec = {k: (None if _isna(v) else v) for k, v in rec.items()}
-                key = tuple(rec[k] for k in keys)
-                if key != current:
-                    current, acc = key, init(rec)
+            out = []
+            for rec in _records(pdf):
+                group = (tuple(rec[k] for k in keys), rec["_blk"])
+                if rec["_kind"] == 0:
+                    current, acc = group, tuple(rec[c] for c in acc_cols)
+                    continue
+                if group != current:
+                    current, acc = group, init(rec)
                 else:
                     acc = reducer(acc, rec)
-                out = dict(zip(out_fields, acc))
-                rows.append([rec[c] if c in passthrough else out[c] for c in names])
-            yield pd.DataFrame.from_records(rows, columns=names)
+                out.append(emit_row(rec, acc))
+            yield pd.DataFrame.from_records(out, columns=names)
+
+    return arranged.mapInPandas(run_blocks, out_schema)
+
 
-    return arranged.mapInPandas(run, out_schema)
+def _records(pdf: pd.DataFrame):
+    for rec in pdf.to_dict("records"):
+        yield {k: (None if _isna(v) else v) for k, v in rec.items()}

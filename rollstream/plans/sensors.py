@@ -28,6 +28,9 @@ from rollstream.operators.rolling import (
     running_sum,
 )
 from rollstream.operators.routing import connect, select_tagged, tag
+from rollstream.functions.render import tuple_text
+from rollstream.session import fresh_dir
+from rollstream.sinks.files import print_lines
 from rollstream.tables import read_table
 
 READING_COLUMNS = ["reading_id", "sensor_id", "ts_ms", "temperature"]
@@ -87,10 +90,17 @@ def sensor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_rollup_keyword(spark: SparkSession, data_dir: str, keyword: str = "1") -> DataFrame:
     """The roll-up, keeping sensors whose id contains ``keyword``
-    (case-sensitive substring).  The filter is on the key, so applying it
-    before the window gives the same rows and lets it reach the scan."""
+    (case-sensitive substring), each record also printed as a
+    ``(id,ts,sum,cnt)`` line.  The filter is on the key, so applying it
+    before the window gives the same rows and lets it reach the scan.  The
+    roll-up is computed once into a folder; the printed lines and the
+    returned rows both come from it."""
     df = readings(spark, data_dir).where(F.col("sensor_id").contains(keyword))
-    return rollup_columns(df)
+    base = fresh_dir(spark, "rollup-keyword")
+    rollup_columns(df).write.parquet(f"{base}/rows")
+    rows = spark.read.parquet(f"{base}/rows")
+    print_lines(rows, tuple_text("sensor_id", "ts_ms", "temp_sum", "cnt"), path=f"{base}/printed")
+    return rows
 
 
 def rolling_sum_carry_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,8 +187,15 @@ def _max_and_count(acc: tuple, rec: dict) -> tuple:
     return (sid, best, n + 1)
 
 
+def _merge_max_and_count(a: tuple, b: tuple) -> tuple:
+    """Combine two consecutive runs: larger maximum, counts added."""
+    best = a[1] if b[1] is None else (b[1] if a[1] is None else max(a[1], b[1]))
+    return (a[0], best, a[2] + b[2])
+
+
 def udf_ordered_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An opaque reducer folded per sensor in delivery order."""
+    """An opaque reducer folded per sensor in delivery order; its merge lets
+    a hot sensor's rows be folded in parallel blocks."""
     return udf.ordered_fold(
         readings(spark, data_dir).select(*READING_COLUMNS),
         keys=["sensor_id"],
@@ -188,6 +205,8 @@ def udf_ordered_fold(spark: SparkSession, data_dir: str) -> DataFrame:
         out_fields=["sensor_id", "temp_max", "cnt"],
         schema="reading_id bigint, sensor_id string, temp_max double, cnt bigint",
         passthrough=["reading_id"],
+        merge=_merge_max_and_count,
+        acc_schema="sensor_id string, temp_max double, cnt bigint",
     )
 
 

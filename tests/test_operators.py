@@ -220,3 +220,36 @@ def test_union_rejects_different_schemas(spark):
     b = spark.createDataFrame([("1",)], "x string")
     with pytest.raises(ValueError):
         union_all([a, b])
+
+
+def _init(rec):
+    return (rec["id"], rec["v"], 1)
+
+
+def _reduce(acc, rec):
+    best = acc[1] if rec["v"] is None or (acc[1] is not None and acc[1] >= rec["v"]) else rec["v"]
+    return (acc[0], best, acc[2] + 1)
+
+
+def _merge(a, b):
+    best = a[1] if b[1] is None else (b[1] if a[1] is None else max(a[1], b[1]))
+    return (a[0], best, a[2] + b[2])
+
+
+def test_ordered_fold_split_equals_single_task_fold(spark):
+    from rollstream.operators.udf import ordered_fold
+
+    df = random_readings(spark, seed=5)
+    common = dict(
+        keys=["id"], order_by=["seq"], init=_init, reducer=_reduce,
+        out_fields=["id", "vmax", "cnt"], schema="seq bigint, id string, vmax double, cnt bigint",
+        passthrough=["seq"],
+    )
+    single = ordered_fold(df, **common)
+    split = ordered_fold(
+        df, **common, merge=_merge, acc_schema="id string, vmax double, cnt bigint",
+        skew=SkewSplit(hot_rows=100, block_rows=80),
+    )
+    want = rolling(df, "id", "seq", {"vmax": running_max("v"), "cnt": running_count()}, skew=None)
+    assert bag(single.collect()) == bag(want.select("seq", "id", "vmax", "cnt").collect())
+    assert bag(split.collect()) == bag(single.collect())
