@@ -5,8 +5,10 @@ set-based:
 
 1. executors write the batch's rows (already one per key) into a staging
    table in parallel, with batched ``executemany`` over one connection per
-   task; the rows are tagged with the batch id, and rows a failed attempt of
-   the same batch left behind are removed first;
+   task; rows are tagged with the batch id and the task's partition, and a
+   task first deletes what an earlier attempt of the same partition staged,
+   in the same transaction, so a re-run task (a lost executor) replaces its
+   rows instead of adding them again;
 2. the driver runs one transaction: update every target row whose key
    matches a staged row (all duplicates of a key included), insert staged
    keys with no target row, drop the staged rows, commit.
@@ -59,7 +61,8 @@ class UpsertTable:
             cur = con.cursor()
             cur.execute(f"CREATE TABLE IF NOT EXISTS {self._q(self.table)} ({cols}{more}{pk})")
             cur.execute(
-                f"CREATE TABLE IF NOT EXISTS {self._q(self.staging)} (batch_id BIGINT, {cols})"
+                f"CREATE TABLE IF NOT EXISTS {self._q(self.staging)} "
+                f"(batch_id BIGINT, part INTEGER, {cols})"
             )
             keys = ", ".join(self._q(k) for k in self.keys)
             # The merge looks staged rows up by (batch, key) and target rows
@@ -105,9 +108,10 @@ class UpsertTable:
         """Write the batch into the staging table from the executors."""
         connect, staging, chunk = self.connect, self._q(self.staging), self.chunk
         cols = [*self.keys, *self.values]
-        names = ", ".join(["batch_id", *[self._q(c) for c in cols]])
-        marks = ", ".join([self.mark] * (len(cols) + 1))
+        names = ", ".join(["batch_id", "part", *[self._q(c) for c in cols]])
+        marks = ", ".join([self.mark] * (len(cols) + 2))
         sql = f"INSERT INTO {staging} ({names}) VALUES ({marks})"
+        mark = self.mark
 
         con = self.connect()
         try:
@@ -117,12 +121,19 @@ class UpsertTable:
             con.close()
 
         def send(rows: Iterable) -> None:
+            from pyspark import TaskContext
+
+            part = TaskContext.get().partitionId()
             con = connect()
             try:
                 cur = con.cursor()
+                cur.execute(
+                    f"DELETE FROM {staging} WHERE batch_id = {mark} AND part = {mark}",
+                    (int(batch_id), part),
+                )
                 buf = []
                 for r in rows:
-                    buf.append((int(batch_id), *[r[c] for c in cols]))
+                    buf.append((int(batch_id), part, *[r[c] for c in cols]))
                     if len(buf) >= chunk:
                         cur.executemany(sql, buf)
                         buf = []

@@ -198,11 +198,12 @@ def test_tags_zero_one_or_several(spark):
     assert sorted(picked) == [2, 4]
 
 
-def test_split_select_and_co_map_of_reference_inputs(spark):
+def test_split_select_and_co_map_of_small_demo_inputs(spark):
     nums = spark.createDataFrame([(v,) for v in [1, 2, 3, 4, 5, 6, 67] + [8] * 7], "value int")
     tagged = tag(nums, [(">2", F.col("value") > 2), ("<=2", F.col("value") <= 2)])
     assert select_tagged(tagged, [">2"]).count() == 12
     assert select_tagged(tagged, ["<=2"]).count() == 2
+    # Made-up placeholder names for the test.
     names = spark.createDataFrame([(n,) for n in ["小张", "李四", "王五", "赵六"]], "value string")
     both = connect({"names": names, "nums": nums})
     mapped = both.select(

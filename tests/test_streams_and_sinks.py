@@ -101,3 +101,20 @@ def test_text_files_exact_count_and_refuse_existing(spark, scratch):
     assert spark.read.text(scratch).count() == 50
     with pytest.raises(Exception):
         write_text_files(lines, scratch, 3)
+
+
+def test_batch_fold_snapshots_keep_every_key(spark, scratch):
+    """With a snapshot every 2 batches, keys untouched since early batches
+    still continue correctly later."""
+    words = "a b a c d a b e a c".split()
+    df = spark.createDataFrame([(i, w) for i, w in enumerate(words)], "seq bigint, word string")
+    fold = BatchFold(spark, f"{scratch}/state", ["word"], ["seq"], {"cnt": running_count()}, snapshot_every=2)
+    got = []
+    for b in range(5):
+        got += fold.apply(df.where(f"seq >= {2 * b} AND seq < {2 * b + 2}"), b).collect()
+    want = {}
+    seen = {}
+    for i, w in enumerate(words):
+        seen[w] = seen.get(w, 0) + 1
+        want[i] = seen[w]
+    assert {r["seq"]: r["cnt"] for r in got} == want
