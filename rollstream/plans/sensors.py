@@ -272,3 +272,44 @@ def connect_co_map(spark: SparkSession, data_dir: str) -> DataFrame:
         .alias("value"),
         F.when(F.col("side") == "labels", F.lit("zhongwen")).otherwise(F.lit("shuzi")).alias("tag"),
     )
+
+
+# Values devices send when a probe fails, not temperatures.
+DEVICE_ERROR_VALUES = (85.0, -127.0)
+
+
+def registry_sensor_id(sent: str = "sensor_id"):
+    """The registry form of a device-sent id: surrounding spaces removed,
+    lower case, and the ``sensor-`` spelling written ``sensor_``."""
+    return F.regexp_replace(F.lower(F.trim(F.col(sent))), "^sensor-", "sensor_")
+
+
+def sensor_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings above their own sensor's registered alert level.
+
+    Device ids are matched to the registry in normalised form; readings of
+    unregistered sensors, of sensors with no alert level, outside a sensor's
+    service period, and device error values are left out.  Redelivered
+    copies raise one alert.  The join is an equi-join on the id: AQE
+    broadcasts the registry when it is small at run time and otherwise
+    splits the skewed partitions of hot sensors; the copies are removed after
+    the filter, where few rows are left.
+    """
+    r = (
+        readings(spark, data_dir)
+        .where(F.col("temperature").isNotNull() & ~F.col("temperature").isin(*DEVICE_ERROR_VALUES))
+        .select(
+            "reading_id", registry_sensor_id().alias("sensor_id"), "ts_ms", "temperature", "arrival_ts"
+        )
+    )
+    s = read_table(spark, data_dir, "sensors").where(F.col("high_threshold").isNotNull()).select(
+        "sensor_id", "site", "high_threshold", "installed_at", "retired_at"
+    )
+    alerts = r.join(s, "sensor_id").where(
+        (F.col("temperature") > F.col("high_threshold"))
+        & (F.col("arrival_ts") >= F.col("installed_at"))
+        & (F.col("retired_at").isNull() | (F.col("arrival_ts") < F.col("retired_at")))
+    )
+    return alerts.select(
+        "reading_id", "sensor_id", "ts_ms", "temperature", "high_threshold", "site"
+    ).dropDuplicates(["reading_id"])

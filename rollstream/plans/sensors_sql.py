@@ -132,3 +132,10 @@ SELECT sensor_id, max(CASE WHEN rn = 1 THEN ts_ms END) AS last_ts_ms,
 FROM (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY reading_id DESC) AS rn
       FROM readings)
 GROUP BY sensor_id"""
+
+THRESHOLD_ALERTS_SQL = """
+SELECT DISTINCT r.reading_id, s.sensor_id, r.ts_ms, r.temperature, s.high_threshold, s.site
+FROM readings r
+JOIN sensors s ON s.sensor_id = regexp_replace(lower(trim(r.sensor_id)), '^sensor-', 'sensor_')
+WHERE r.temperature > s.high_threshold AND r.temperature NOT IN (85.0, -127.0)
+  AND r.arrival_ts >= s.installed_at AND (s.retired_at IS NULL OR r.arrival_ts < s.retired_at)"""
