@@ -1,9 +1,13 @@
 """Delivery jobs: running word counts and readings sent to external stores.
 
-Each job builds its payload with Column expressions, reduces it to one
-write per key where the store is keyed, and hands it to a target.  Targets
-here are folders under the shared folder (``KeyedFolder`` for keyed stores,
-``RecordFolder`` for append-only ones); ``RedisHash``,
+Each job is a stream: text lines (file source) or readings (the replay
+source) flow in micro-batches; per-record running values continue across
+micro-batches from per-key state (``BatchFold``), the payload is built with
+Column expressions and reduced to one write per key where the store is
+keyed, and each micro-batch is handed to its target under its batch id, so a
+replayed micro-batch rewrites the same writes.  Targets here are folders
+under the shared folder (``KeyedFolder`` for keyed stores, ``RecordFolder``
+for append-only ones) and SQLite for the SQL upsert; ``RedisHash``,
 ``ElasticsearchIndex``, ``KafkaTopic`` and ``UpsertTable`` deliver the same
 payloads to live services.  Every job returns what its target holds
 afterwards.
@@ -14,30 +18,48 @@ from __future__ import annotations
 import functools
 import os
 import sqlite3
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollstream.functions.render import fixed_decimals, record_text, text_of, tuple_text
-from rollstream.operators.rolling import rolling, running_count, running_sum
-from rollstream.plans.sensors import READING_COLUMNS, HIGH_THRESHOLD, readings
-from rollstream.plans.words import running_word_counts, text_lines, word_count
+from rollstream.operators.rolling import running_count, running_sum
+from rollstream.operators.tokenize import tokenize_space
+from rollstream.plans.sensors import HIGH_THRESHOLD, READING_COLUMNS
+from rollstream.plans.text_streams import lines_stream
+from rollstream.plans.words import word_count
 from rollstream.session import fresh_dir, local_path
 from rollstream.sinks.database import UpsertTable
-from rollstream.sinks.files import RecordFolder, print_lines, write_text_files
+from rollstream.sinks.files import RecordFolder, write_text_files
 from rollstream.sinks.keyed import KeyedFolder, latest_in_batch
 from rollstream.sinks.services import hash_entries, index_documents, kafka_records
 from rollstream.sources.replay import replay_stream
+from rollstream.streaming.batches import BatchFold, fold_each_batch
 from rollstream.streaming.run import each_batch
 from rollstream.tables import table_path
 
 
-
 def token_order() -> Column:
     """A token's place in the input, ``(line_id, pos)``, as one sortable value."""
     return F.struct("line_id", "pos")
 
 
+def readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replay_stream(spark, table_path(data_dir, "readings"))
+
+
+def deliver_running_counts(
+    spark: SparkSession, lines: DataFrame, base: str, emit: Callable[[DataFrame, int], None]
+) -> None:
+    """Stream running word counts of ``lines`` (space tokens, empty ones
+    dropped, in ``(line_id, pos)`` order) and hand each micro-batch's
+    ``(line_id, pos, word, cnt)`` rows to ``emit(rows, batch_id)``."""
+    tokens = tokenize_space(lines, carry=["line_id"], keep_empty=False)
+    fold = BatchFold(spark, f"{base}/state", ["word"], ["line_id", "pos"], {"cnt": running_count()})
+    each_batch(tokens, fold_each_batch(fold, emit), f"{base}/checkpoint")
+
+
 def count_text(word: str = "word", n: str = "cnt") -> Column:
     """``(word,n)``, the way a word-count tuple prints."""
     return tuple_text(word, n)
@@ -52,34 +74,44 @@ def word_count_text_files(spark: SparkSession, data_dir: str, num_files: int = 1
     return spark.read.option("lineSep", "\n").text(path)
 
 
-def _deliver_hash(spark, payload: DataFrame, name: str) -> DataFrame:
-    target = KeyedFolder(fresh_dir(spark, name), ["field"], "_order")
-    target.write_batch(payload, 0)
-    return target.read(spark).select("field", "value")
+def _keyed_hash(spark, name: str) -> KeyedFolder:
+    return KeyedFolder(fresh_dir(spark, name), ["field"], "_order")
 
 
 def hash_sink_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash keyed by word holding each word's running count; the last
     write per word wins, so the hash ends with every word's total."""
-    counts = running_word_counts(text_lines(spark, data_dir))
-    payload = hash_entries(counts, F.col("word"), F.col("cnt"), token_order())
-    return _deliver_hash(spark, payload, "hash-word")
+    target = _keyed_hash(spark, "hash-word")
+
+    def emit(rows: DataFrame, batch_id: int) -> None:
+        target.write_batch(hash_entries(rows, F.col("word"), F.col("cnt"), token_order()), batch_id)
+
+    deliver_running_counts(spark, lines_stream(spark, data_dir), target.path + "-job", emit)
+    return target.read(spark).select("field", "value")
 
 
 def redis_hash_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash ``wordcount`` with the running count as field and the word as
     value: per count, the word of the last token that reached it."""
-    counts = running_word_counts(text_lines(spark, data_dir))
-    payload = hash_entries(counts, F.col("cnt"), F.col("word"), token_order())
-    return _deliver_hash(spark, payload, "hash-count")
+    target = _keyed_hash(spark, "hash-count")
+
+    def emit(rows: DataFrame, batch_id: int) -> None:
+        target.write_batch(hash_entries(rows, F.col("cnt"), F.col("word"), token_order()), batch_id)
+
+    deliver_running_counts(spark, lines_stream(spark, data_dir), target.path + "-job", emit)
+    return target.read(spark).select("field", "value")
 
 
 def sensor_latest_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash keyed by sensor id holding the latest delivered temperature."""
-    payload = hash_entries(
-        readings(spark, data_dir), F.col("sensor_id"), text_of("temperature"), F.col("reading_id")
-    )
-    return _deliver_hash(spark, payload, "hash-sensor")
+    target = _keyed_hash(spark, "hash-sensor")
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        payload = hash_entries(batch, F.col("sensor_id"), text_of("temperature"), F.col("reading_id"))
+        target.write_batch(payload, batch_id)
+
+    each_batch(readings_stream(spark, data_dir), emit, target.path + "-checkpoint")
+    return target.read(spark).select("field", "value")
 
 
 def count_document(word: str = "word", n: str = "cnt") -> Column:
@@ -89,10 +121,12 @@ def count_document(word: str = "word", n: str = "cnt") -> Column:
 
 def index_word_count_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One id-less document per running count in index ``wordcount``."""
-    counts = running_word_counts(text_lines(spark, data_dir))
-    docs = index_documents(counts, count_document())
     index = RecordFolder(fresh_dir(spark, "index-wordcount"))
-    index.write_batch(docs, 0)
+
+    def emit(rows: DataFrame, batch_id: int) -> None:
+        index.write_batch(index_documents(rows, count_document()), batch_id)
+
+    deliver_running_counts(spark, lines_stream(spark, data_dir), index.path + "-job", emit)
     return index.read(spark).select(
         F.col("body")["word"].alias("word"), F.col("body")["count"].alias("count")
     )
@@ -101,13 +135,15 @@ def index_word_count_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_docs_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts indexed with the word as document id: one current
     document per word, unchanged by replays and reruns."""
-    counts = running_word_counts(text_lines(spark, data_dir))
-    docs = counts.select(
-        F.col("word").alias("doc_id"), count_document().alias("body"), token_order().alias("_order")
-    )
-    docs = latest_in_batch(docs, ["doc_id"], "_order", ["body"])
     index = KeyedFolder(fresh_dir(spark, "index-ids"), ["doc_id"], "_order")
-    index.write_batch(docs, 0)
+
+    def emit(rows: DataFrame, batch_id: int) -> None:
+        docs = rows.select(
+            F.col("word").alias("doc_id"), count_document().alias("body"), token_order().alias("_order")
+        )
+        index.write_batch(latest_in_batch(docs, ["doc_id"], "_order", ["body"]), batch_id)
+
+    deliver_running_counts(spark, lines_stream(spark, data_dir), index.path + "-job", emit)
     return index.read(spark).select(
         "doc_id", F.col("body")["word"].alias("word"), F.col("body")["count"].alias("count")
     )
@@ -126,14 +162,17 @@ def reading_document() -> Column:
 def readings_index_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings indexed with the reading id as document id, so redelivered
     copies collapse into one document."""
-    docs = readings(spark, data_dir).select(
-        F.col("reading_id").cast("string").alias("doc_id"),
-        reading_document().alias("body"),
-        F.col("reading_id").alias("_order"),
-    )
-    docs = latest_in_batch(docs, ["doc_id"], "_order", ["body"])
     index = KeyedFolder(fresh_dir(spark, "index-readings"), ["doc_id"], "_order")
-    index.write_batch(docs, 0)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        docs = batch.select(
+            F.col("reading_id").cast("string").alias("doc_id"),
+            reading_document().alias("body"),
+            F.col("reading_id").alias("_order"),
+        )
+        index.write_batch(latest_in_batch(docs, ["doc_id"], "_order", ["body"]), batch_id)
+
+    each_batch(readings_stream(spark, data_dir), emit, index.path + "-checkpoint")
     return index.read(spark).select("doc_id", "body")
 
 
@@ -141,45 +180,53 @@ def kafka_sink_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every running count as keyless text ``(word,n)`` on topic
     ``wordcount``, also printed as lines."""
     base = fresh_dir(spark, "kafka-wordcount")
-    counts = running_word_counts(text_lines(spark, data_dir)).persist()
-    try:
-        topic = RecordFolder(f"{base}/topic")
-        topic.write_batch(kafka_records(counts, count_text(), "wordcount"), 0)
-        print_lines(counts, count_text(), path=f"{base}/printed")
-    finally:
-        counts.unpersist()
+    topic = RecordFolder(f"{base}/topic")
+    printed = RecordFolder(f"{base}/printed", text=True)
+
+    def emit(rows: DataFrame, batch_id: int) -> None:
+        topic.write_batch(kafka_records(rows, count_text(), "wordcount"), batch_id)
+        printed.write_batch(rows.select(count_text()), batch_id)
+
+    deliver_running_counts(spark, lines_stream(spark, data_dir), f"{base}/job", emit)
     return topic.read(spark).select("key", "value", "topic")
 
 
 def kafka_encode_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sensor running roll-ups on a topic as ``(id,ts,sum,cnt)`` text
-    keyed by sensor id; the sum is exact with two decimals."""
-    rolled = rolling(
-        readings(spark, data_dir).select(*READING_COLUMNS),
-        "sensor_id",
-        "reading_id",
+    keyed by sensor id; the sum is exact with two decimals.  The roll-up
+    continues across micro-batches from per-sensor state."""
+    base = fresh_dir(spark, "kafka-rollups")
+    topic = RecordFolder(f"{base}/topic")
+    fold = BatchFold(
+        spark,
+        f"{base}/state",
+        ["sensor_id"],
+        ["reading_id"],
         {"temp_sum": running_sum("temperature", scale=2, as_decimal=True), "cnt": running_count()},
     )
-    value = tuple_text("sensor_id", "ts_ms", fixed_decimals("temp_sum"), "cnt")
-    records = kafka_records(rolled, value, "rollups", key=F.encode(F.col("sensor_id"), "UTF-8"))
-    topic = RecordFolder(fresh_dir(spark, "kafka-rollups"))
-    topic.write_batch(records, 0)
+
+    def emit(rows: DataFrame, batch_id: int) -> None:
+        value = tuple_text("sensor_id", "ts_ms", fixed_decimals("temp_sum"), "cnt")
+        key = F.encode(F.col("sensor_id"), "UTF-8")
+        topic.write_batch(kafka_records(rows, value, "rollups", key=key), batch_id)
+
+    each_batch(readings_stream(spark, data_dir), fold_each_batch(fold, emit), f"{base}/checkpoint")
     return topic.read(spark).select("key", "value")
 
 
 def fan_out_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each running count sent to a Kafka topic and to a text folder; the
-    counts are computed once and persisted while both sinks write."""
+    """Each running count sent to a Kafka topic and to a text folder; each
+    micro-batch is computed once and persisted while both sinks write."""
     base = fresh_dir(spark, "fan-out")
-    values = running_word_counts(text_lines(spark, data_dir)).select(count_text().alias("value"))
     topic = RecordFolder(f"{base}/kafka")
     text = RecordFolder(f"{base}/text", text=True)
-    values.persist()
-    try:
-        topic.write_batch(kafka_records(values, F.col("value"), "wordcount"), 0)
-        text.write_batch(values, 0)
-    finally:
-        values.unpersist()
+
+    def emit(rows: DataFrame, batch_id: int) -> None:
+        values = rows.select(count_text().alias("value"))
+        topic.write_batch(kafka_records(values, F.col("value"), "wordcount"), batch_id)
+        text.write_batch(values, batch_id)
+
+    deliver_running_counts(spark, lines_stream(spark, data_dir), f"{base}/job", emit)
     return topic.read(spark).select(F.lit("kafka").alias("sink"), "value").unionByName(
         text.read(spark).select(F.lit("text").alias("sink"), "value")
     )
@@ -194,7 +241,7 @@ def sensor_alert_routing(
     alerts = RecordFolder(f"{base}/alerts")
     archive = RecordFolder(f"{base}/archive", text=True)
     archive_index = RecordFolder(f"{base}/archive-index")
-    stream = replay_stream(spark, table_path(data_dir, "readings")).select(
+    stream = readings_stream(spark, data_dir).select(
         "reading_id",
         record_text("SensorReading", *READING_COLUMNS[1:]).alias("value"),
         F.coalesce(F.col("temperature") > F.lit(threshold), F.lit(False)).alias("high"),
@@ -227,11 +274,11 @@ def sqlite_connect(path: str) -> functools.partial:
     return functools.partial(sqlite3.connect, local_path(path), timeout=300)
 
 
-def upsert_sensor_totals(readings_stream: DataFrame, target: UpsertTable, checkpoint: str) -> None:
+def upsert_sensor_totals(readings: DataFrame, target: UpsertTable, checkpoint: str) -> None:
     """Keep ``(sensor_id, last_ts_ms, temp_sum, cnt)`` current in a database
     table: a streaming aggregation in update mode, each micro-batch's changed
     sensors upserted in one transaction."""
-    totals = readings_stream.groupBy("sensor_id").agg(
+    totals = readings.groupBy("sensor_id").agg(
         F.max_by("ts_ms", "reading_id").alias("last_ts_ms"),
         (F.sum(F.round(F.col("temperature") * 100).cast("long")).cast("double") / 100.0).alias("temp_sum"),
         F.count(F.lit(1)).alias("cnt"),
@@ -250,27 +297,26 @@ def jdbc_upsert_sensor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         {"sensor_id": "TEXT", "last_ts_ms": "BIGINT", "temp_sum": "DOUBLE", "cnt": "BIGINT"},
         primary_key=True,
     )
-    upsert_sensor_totals(
-        replay_stream(spark, table_path(data_dir, "readings")), target, f"{base}/checkpoint"
-    )
+    upsert_sensor_totals(readings_stream(spark, data_dir), target, f"{base}/checkpoint")
     return target.read(spark, "sensor_id string, last_ts_ms bigint, temp_sum double, cnt bigint")
 
 
-def upsert_word_counts(lines: DataFrame, target: UpsertTable, printed: str | None = None) -> None:
-    """Running word counts into a word/count table: every row of a word is
-    set to its count, missing words inserted.  Only the last count per word
-    of a batch reaches the database (the earlier ones would be overwritten
-    within the same transaction anyway); every running count is printed."""
-    counts = running_word_counts(lines).persist()
-    try:
-        if printed:
-            print_lines(counts, count_text(), path=printed)
+def upsert_word_counts(spark: SparkSession, lines: DataFrame, target: UpsertTable, base: str) -> None:
+    """Stream running word counts into a word/count table: every row of a
+    word is set to its count, missing words inserted, one transaction per
+    micro-batch.  Only the last count per word of a micro-batch reaches the
+    database (earlier ones would be overwritten in the same transaction);
+    every running count is printed as a ``(word,n)`` line."""
+    printed = RecordFolder(f"{base}/printed", text=True)
+
+    def emit(rows: DataFrame, batch_id: int) -> None:
+        printed.write_batch(rows.select(count_text()), batch_id)
         latest = latest_in_batch(
-            counts.select("word", F.col("cnt").cast("int").alias("count"), token_order().alias("_order")),
+            rows.select("word", F.col("cnt").cast("int").alias("count"), token_order().alias("_order")),
             ["word"],
             "_order",
             ["count"],
         )
-        target.upsert_batch(latest.select("word", "count"), 0)
-    finally:
-        counts.unpersist()
+        target.upsert_batch(latest.select("word", "count"), batch_id)
+
+    deliver_running_counts(spark, lines, f"{base}/job", emit)

@@ -118,3 +118,27 @@ def test_batch_fold_snapshots_keep_every_key(spark, scratch):
         seen[w] = seen.get(w, 0) + 1
         want[i] = seen[w]
     assert {r["seq"]: r["cnt"] for r in got} == want
+
+
+def test_streamed_word_hash_over_landings_equals_totals(spark, sf001, scratch):
+    """Lines land in three waves; the running-count hash, fed per
+    micro-batch with a stop after each wave, ends with every word's total."""
+    from rollstream.plans.deliveries import deliver_running_counts, token_order
+    from rollstream.plans.text_streams import LINE_SCHEMA
+    from rollstream.plans.words import running_word_counts
+
+    lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
+    target = KeyedFolder(f"{scratch}/hash", ["field"], "_order")
+
+    def emit(rows, batch_id):
+        target.write_batch(hash_entries(rows, F.col("word"), F.col("cnt"), token_order()), batch_id)
+
+    for i, (lo, hi) in enumerate([(0, 2000), (2000, 4500), (4500, 10**12)]):
+        lines.where((F.col("line_id") >= lo) & (F.col("line_id") < hi)).write.parquet(f"{scratch}/landing/w{i}")
+        stream = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").parquet(
+            f"{scratch}/landing"
+        )
+        deliver_running_counts(spark, stream, f"{scratch}/job", emit)
+    got = {r["field"]: r["value"] for r in target.read(spark).collect()}
+    totals = running_word_counts(lines).groupBy("word").agg(F.max("cnt").alias("n"))
+    assert got == {r["word"]: str(r["n"]) for r in totals.collect()}
