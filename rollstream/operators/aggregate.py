@@ -38,10 +38,14 @@ def latest_per_key(
 ) -> DataFrame:
     """For each key, the fields of its row with the largest ``order`` value.
 
-    ``max_by`` over a struct is a map-side-combinable aggregate, so this costs
-    one shuffle of partial results, not a sort of the whole table.
+    One ``max_by`` per field is a map-side-combinable aggregate, so this costs
+    one shuffle of partial results, not a sort of the whole table; with
+    fixed-width fields its buffers stay in the hash aggregate.  Rows that tie
+    on ``order`` must be copies of each other (as redeliveries are), or the
+    fields may come from different rows.
     """
     keys = [keys] if isinstance(keys, str) else keys
-    rec = F.struct(*[F.col(f).alias(f) for f in fields])
-    picked = df.groupBy(*keys).agg(F.max_by(rec, F.col(order)).alias("_latest"))
-    return picked.select(*keys, *[F.col("_latest").getField(f).alias(f) for f in fields])
+    picks = [
+        (F.max(order) if f == order else F.max_by(F.col(f), F.col(order))).alias(f) for f in fields
+    ]
+    return df.groupBy(*keys).agg(*picks)

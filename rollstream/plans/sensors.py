@@ -292,8 +292,9 @@ def sensor_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     service period, and device error values are left out.  Redelivered
     copies raise one alert.  The join is an equi-join on the id: AQE
     broadcasts the registry when it is small at run time and otherwise
-    splits the skewed partitions of hot sensors; the copies are removed after
-    the filter, where few rows are left.
+    splits the skewed partitions of hot sensors; the copies (identical rows)
+    are removed after the filter, where few rows are left, with a
+    hash-aggregated ``distinct``.
     """
     r = (
         readings(spark, data_dir)
@@ -312,4 +313,4 @@ def sensor_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return alerts.select(
         "reading_id", "sensor_id", "ts_ms", "temperature", "high_threshold", "site"
-    ).dropDuplicates(["reading_id"])
+    ).distinct()

@@ -10,7 +10,6 @@ with its own checkpoint, and returns what the folder holds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollstream.functions.render import record_text
