@@ -39,21 +39,36 @@ READING_SCHEMA = "reading_id bigint, sensor_id string, ts_ms bigint, temperature
 
 
 class IdRange(InputPartition):
-    """Rows with ``lo < order_column <= hi``."""
+    """Rows with ``lo < order_column <= hi``, in the listed files (those whose
+    row-group statistics overlap the range), so a task opens only those."""
 
-    def __init__(self, lo: int, hi: int):
+    def __init__(self, lo: int, hi: int, files: list[str] | None = None, root: str = ""):
         self.lo = lo
         self.hi = hi
+        self.files = files or []
+        self.root = root
+
+
+def _filesystem(path: str):
+    """The pyarrow file system of ``path`` (local, or a ``scheme://`` URI)."""
+    from pyarrow import fs
+
+    if "://" in path and not path.startswith("file:"):
+        return fs.FileSystem.from_uri(path)[0]
+    return fs.LocalFileSystem()
 
 
 def _dataset(path: str):
     import pyarrow.dataset as ds
 
+    if "://" in path and not path.startswith("file:"):
+        filesystem, inner = _filesystem(path), path.split("://", 1)[1]
+        return ds.dataset(inner, format="parquet", filesystem=filesystem)
     return ds.dataset(local_path(path), format="parquet")
 
 
-def _row_group_stats(path: str, column: str, cache: dict | None = None) -> list[tuple[int, int, int]]:
-    """(min, max, rows) of ``column`` for every row group, from the footers.
+def _row_group_stats(path: str, column: str, cache: dict | None = None) -> list[tuple[int, int, int, str]]:
+    """(min, max, rows, file) of ``column`` for every row group, from the footers.
 
     Landed files never change, so a ``cache`` keyed by file path lets a
     long-running stream read each footer once instead of on every trigger."""
@@ -71,20 +86,20 @@ def _row_group_stats(path: str, column: str, cache: dict | None = None) -> list[
             rg = md.row_group(g)
             st = rg.column(idx).statistics
             if rg.num_rows and st is not None and st.has_min_max:
-                found.append((int(st.min), int(st.max), rg.num_rows))
+                found.append((int(st.min), int(st.max), rg.num_rows, frag.path))
         if cache is not None:
             cache[frag.path] = found
         stats += found
     return stats
 
 
-def _plan_ranges(stats, lo: int, hi: int, rows_per_partition: int) -> list[IdRange]:
+def _plan_ranges(stats, lo: int, hi: int, rows_per_partition: int, root: str = "") -> list[IdRange]:
     """Cut ``(lo, hi]`` into equal-width id ranges holding about
     ``rows_per_partition`` rows each, estimated from row-group statistics."""
     if hi <= lo:
         return []
     rows = 0
-    for mn, mx, n in stats:
+    for mn, mx, n, _ in stats:
         if mx <= lo or mn > hi:
             continue
         overlap = (min(mx, hi) - max(mn, lo + 1) + 1) / max(1, mx - mn + 1)
@@ -93,16 +108,22 @@ def _plan_ranges(stats, lo: int, hi: int, rows_per_partition: int) -> list[IdRan
     width = math.ceil((hi - lo) / parts)
     out, at = [], lo
     while at < hi:
-        out.append(IdRange(at, min(hi, at + width)))
+        end = min(hi, at + width)
+        files = sorted({f for mn, mx, _, f in stats if mx > at and mn <= end})
+        if files:
+            out.append(IdRange(at, end, files, root))
         at += width
     return out
 
 
-def _read_range(path: str, column: str, names: list[str], part: IdRange) -> Iterator:
+def _read_range(column: str, names: list[str], part: IdRange) -> Iterator:
     import pyarrow.dataset as ds
 
+    if not part.files:
+        return
     flt = (ds.field(column) > part.lo) & (ds.field(column) <= part.hi)
-    for batch in _dataset(path).to_batches(columns=names, filter=flt):
+    files = ds.dataset(part.files, format="parquet", filesystem=_filesystem(part.root))
+    for batch in files.to_batches(columns=names, filter=flt):
         if batch.num_rows:
             yield batch
 
@@ -120,10 +141,10 @@ class ReplayBatchReader(DataSourceReader):
             return [IdRange(0, 0)]
         lo = min(s[0] for s in stats) - 1
         hi = max(s[1] for s in stats)
-        return _plan_ranges(stats, lo, hi, self.rows)
+        return _plan_ranges(stats, lo, hi, self.rows, self.path)
 
     def read(self, partition):
-        return _read_range(self.path, self.column, self.names, partition)
+        return _read_range(self.column, self.names, partition)
 
 
 class ReplayStreamReader(DataSourceStreamReader):
@@ -150,10 +171,10 @@ class ReplayStreamReader(DataSourceStreamReader):
 
     def partitions(self, start, end):
         stats = _row_group_stats(self.path, self.column, self.footers)
-        return _plan_ranges(stats, int(start["after"]), int(end["after"]), self.rows)
+        return _plan_ranges(stats, int(start["after"]), int(end["after"]), self.rows, self.path)
 
     def read(self, partition):
-        return _read_range(self.path, self.column, self.names, partition)
+        return _read_range(self.column, self.names, partition)
 
     def commit(self, end):
         pass
