@@ -12,7 +12,7 @@ from rollstream.operators.rolling import (
     running_min,
     running_sum,
 )
-from rollstream.operators.routing import connect, select_tagged, tag, union_all
+from rollstream.operators.routing import co_map, connect, select_tagged, tag, union_all
 from rollstream.operators.tokenize import tokenize_space, tokenize_whitespace, with_unit_weight
 
 __all__ = [
@@ -28,6 +28,7 @@ __all__ = [
     "running_max",
     "running_min",
     "running_sum",
+    "co_map",
     "connect",
     "select_tagged",
     "tag",

@@ -9,9 +9,11 @@ All of these work on tables and on streams alike.
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def tag(df: DataFrame, rules: list[tuple[str, Column]], name: str = "tags") -> DataFrame:
@@ -45,15 +47,16 @@ def connect(sides: dict[str, DataFrame], side_col: str = "side") -> DataFrame:
     return functools.reduce(DataFrame.unionByName, parts)
 
 
-def _struct_type(df: DataFrame):
-    from pyspark.sql import types as T
-
+def _struct_type(df: DataFrame) -> T.StructType:
     return T.StructType(list(df.schema.fields))
 
 
-def co_map(mapped: list[DataFrame]) -> DataFrame:
-    """The result of mapping each connected side into one common schema."""
-    return union_all(mapped)
+def co_map(
+    sides: dict[str, DataFrame], maps: dict[str, Callable[[DataFrame], DataFrame]]
+) -> DataFrame:
+    """Map each connected side with its own function into one common schema
+    and merge the results; the mapped schemas must agree exactly."""
+    return union_all([maps[name](df) for name, df in sides.items()])
 
 
 def union_all(dfs: list[DataFrame]) -> DataFrame:

@@ -27,7 +27,7 @@ from rollstream.operators.rolling import (
     running_min,
     running_sum,
 )
-from rollstream.operators.routing import connect, select_tagged, tag
+from rollstream.operators.routing import co_map, select_tagged, tag
 from rollstream.functions.render import tuple_text
 from rollstream.session import fresh_dir
 from rollstream.sinks.files import print_lines
@@ -265,12 +265,14 @@ def connect_co_map(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged string column (``zhongwen`` for labels, ``shuzi`` for ids)."""
     labels = read_table(spark, data_dir, "sensors").select("label")
     ids = readings(spark, data_dir).select("reading_id")
-    both = connect({"labels": labels, "ids": ids})
-    return both.select(
-        F.when(F.col("side") == "labels", F.col("labels.label"))
-        .otherwise(F.col("ids.reading_id").cast("string"))
-        .alias("value"),
-        F.when(F.col("side") == "labels", F.lit("zhongwen")).otherwise(F.lit("shuzi")).alias("tag"),
+    return co_map(
+        {"labels": labels, "ids": ids},
+        {
+            "labels": lambda d: d.select(F.col("label").alias("value"), F.lit("zhongwen").alias("tag")),
+            "ids": lambda d: d.select(
+                F.col("reading_id").cast("string").alias("value"), F.lit("shuzi").alias("tag")
+            ),
+        },
     )
 
 
