@@ -9,7 +9,8 @@ splits hot keys into blocks of the leading order column:
 
 1. a map-side-combined ``groupBy(keys)`` finds keys with more than
    ``hot_rows`` rows (at most ``max_hot_keys`` of them, the largest first, so
-   the broadcast is bounded by construction);
+   the broadcast is bounded by construction); by default this runs first as a
+   small job, and with no hot key the plain window is used;
 2. rows of a hot key get a block number from their order value, so every
    block is a contiguous order range holding about ``block_rows`` rows;
    other keys form one block;
@@ -389,27 +390,27 @@ class SkewSplit:
     ``max_hot_keys``: at most this many keys (the largest) are split; the
     rest run unsplit, which is exact, only less balanced.  It bounds the
     broadcast table of hot keys.
+    ``eager``: find the hot keys with a small job first (its result has at
+    most ``max_hot_keys`` rows) and use the plain window when there are
+    none; otherwise the hot-key list stays a lazy part of one plan.
     """
 
     hot_rows: int = 2_000_000
     block_rows: int = 1_000_000
     max_hot_keys: int = 10_000
+    eager: bool = True
 
 
 def _order_cols(order_by) -> list[Column]:
     return [col_of(c) for c in ([order_by] if isinstance(order_by, (str, Column)) else order_by)]
 
 
-def hot_key_blocks(src: DataFrame, keys: list[str], lead: Column, skew: SkewSplit) -> DataFrame:
-    """Add ``_blk`` and ``_hot`` to ``src``.
-
-    Keys with more than ``skew.hot_rows`` rows (the ``skew.max_hot_keys``
-    largest) are hot: their rows get a block number from the leading order
-    column, so each block is a contiguous order range of about
-    ``skew.block_rows`` rows (nulls first, as block -1).  Every other row is
-    in block 0.  The hot-key list is bounded by ``max_hot_keys``, which is
-    what makes broadcasting it safe at any input size.
-    """
+def hot_keys(src: DataFrame, keys: list[str], lead: Column, skew: SkewSplit) -> DataFrame | None:
+    """Keys with more than ``skew.hot_rows`` rows (the ``skew.max_hot_keys``
+    largest), with the range of their leading order column and their block
+    count.  A map-side-combined count, so a hot key costs one partial row per
+    task.  With ``skew.eager`` the list is computed now (it is bounded by
+    ``max_hot_keys`` rows) and ``None`` means no key is hot."""
     stats = (
         src.groupBy(*keys)
         .agg(
@@ -427,6 +428,23 @@ def hot_key_blocks(src: DataFrame, keys: list[str], lead: Column, skew: SkewSpli
             F.ceil(F.col("_n") / F.lit(float(skew.block_rows))).alias("_nb"),
         )
     )
+    if not skew.eager:
+        return stats
+    found = stats.collect()
+    if not found:
+        return None
+    return src.sparkSession.createDataFrame(found, stats.schema)
+
+
+def hot_key_blocks(src: DataFrame, keys: list[str], lead: Column, stats: DataFrame) -> DataFrame:
+    """Add ``_blk`` and ``_hot`` to ``src`` given the hot keys ``stats``.
+
+    Rows of a hot key get a block number from the leading order column, so
+    each block is a contiguous order range of about ``block_rows`` rows
+    (nulls first, as block -1).  Every other row is in block 0.  The hot-key
+    list is bounded by ``max_hot_keys``, which is what makes broadcasting it
+    safe at any input size.
+    """
     tagged = src.join(F.broadcast(stats), on=keys, how="left")
     span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
     block = (
@@ -476,14 +494,15 @@ def rolling(
         refs.append([F.col(f"_r{i}_a{j}") for j in range(len(cols))])
     src = df.select(*[F.col(c) for c in base_cols], *inputs)
 
-    if skew is None:
+    stats = hot_keys(src, keys, order[0], skew) if skew is not None else None
+    if stats is None:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )
         outs = [done(aggs[n], aggs[n].within(refs[i], w)).alias(n) for i, n in enumerate(names)]
         return src.select(*[F.col(c) for c in base_cols], *outs)
 
-    tagged = hot_key_blocks(src, keys, order[0], skew)
+    tagged = hot_key_blocks(src, keys, order[0], stats)
 
     w_in = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow

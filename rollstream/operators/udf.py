@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollstream.operators.rolling import SkewSplit, hot_key_blocks
+from rollstream.operators.rolling import SkewSplit, hot_key_blocks, hot_keys
 
 
 def map_rows(fn: Callable[..., pd.DataFrame | pd.Series], return_type) -> Callable[..., Column]:
@@ -147,7 +147,8 @@ def ordered_fold(
         out = dict(zip(out_fields, acc))
         return [rec[c] if c in passthrough else out[c] for c in names]
 
-    if merge is None or skew is None:
+    stats = hot_keys(src, keys, F.col(order_by[0]), skew) if merge is not None and skew is not None else None
+    if stats is None:
         arranged = src.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order_by)
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,7 +170,7 @@ def ordered_fold(
     acc_names = acc_type.fieldNames()
     acc_cols = [f"_acc_{n}" for n in acc_names]
     key_fields = [f for f in src.schema.fields if f.name in keys]
-    tagged = hot_key_blocks(src, keys, F.col(order_by[0]), skew)
+    tagged = hot_key_blocks(src, keys, F.col(order_by[0]), stats)
 
     # 1. one accumulator per block of a hot key
     block_schema = T.StructType(

@@ -119,7 +119,10 @@ def _tie_rows(df):
     return out
 
 
-@pytest.mark.parametrize("skew", [None, SkewSplit(), SkewSplit(hot_rows=1, block_rows=2)])
+@pytest.mark.parametrize(
+    "skew",
+    [None, SkewSplit(), SkewSplit(hot_rows=1, block_rows=2), SkewSplit(hot_rows=1, block_rows=2, eager=False)],
+)
 def test_rolling_ties_and_carried_fields(spark, skew):
     out = rolling(tie_frame(spark), "id", "seq", tie_aggs(), skew=skew)
     assert _tie_rows(out) == EXPECTED_TIES
@@ -154,7 +157,8 @@ def test_hot_key_split_equals_plain_window(spark):
     aggs = {k: v for k, v in tie_aggs().items()}
     plain = rolling(df, "id", "seq", aggs, skew=None)
     split = rolling(df, "id", "seq", aggs, skew=SkewSplit(hot_rows=100, block_rows=97, max_hot_keys=2))
-    assert bag(plain.collect()) == bag(split.collect())
+    lazy = rolling(df, "id", "seq", aggs, skew=SkewSplit(hot_rows=100, block_rows=97, eager=False))
+    assert bag(plain.collect()) == bag(split.collect()) == bag(lazy.collect())
     assert split.count() == df.count()
 
 
