@@ -1,10 +1,19 @@
 """Streaming jobs over sensor readings.
 
-Readings arrive through the ``readings_replay`` source in delivery order;
-per-record roll-ups keep per-sensor state in the state store
-(``rolling_stream``) with no expiry.  Each job runs its stream over the
-input present at start, into a fresh Parquet folder under the shared folder
-with its own checkpoint, and returns what the folder holds.
+Readings arrive through the ``readings_replay`` source in delivery order.
+That source cannot cap a micro-batch (the Python streaming source API has
+no read limit), so a micro-batch may hold everything landed since the last
+one, a hot sensor's rows included.  The roll-ups therefore run per
+micro-batch in the JVM (``BatchFold``): the table plan, which splits hot
+sensors into blocks, computes the batch, and per-sensor state (never
+expired) carries the running values across micro-batches and restarts.
+
+``rollup_stream`` and ``min_max_stream`` are the same roll-ups on the state
+store (``rolling_stream``), for sources that do cap micro-batches, such as
+Kafka with ``maxOffsetsPerTrigger``.
+
+Each job runs its stream over the input present at start, with its own
+checkpoint under the shared folder, and returns what its output holds.
 """
 
 from __future__ import annotations
@@ -14,14 +23,18 @@ from pyspark.sql import types as T
 
 from rollstream.functions.render import record_text
 from rollstream.operators.rolling import (
+    RunningAgg,
     first_value,
     running_count,
     running_max,
     running_min,
     running_sum,
 )
+from rollstream.session import fresh_dir
+from rollstream.sinks.files import RecordFolder
 from rollstream.sources.replay import replay_stream
-from rollstream.streaming.run import drain_to_table
+from rollstream.streaming.batches import BatchFold, fold_each_batch
+from rollstream.streaming.run import drain_to_table, each_batch
 from rollstream.streaming.state import rolling_stream
 from rollstream.tables import table_path
 
@@ -32,39 +45,74 @@ def readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_stream(spark, table_path(data_dir, "readings"))
 
 
-def rollup_stream(readings: DataFrame) -> DataFrame:
-    """Per-record running roll-up of a readings stream."""
-    return rolling_stream(
-        readings,
-        "sensor_id",
-        "reading_id",
-        {"temp_sum": running_sum("temperature", scale=2), "cnt": running_count()},
-        passthrough=["reading_id", "sensor_id", "ts_ms"],
-    )
+def rollup_aggs() -> dict[str, RunningAgg]:
+    """Running temperature sum (exact, two decimals) and row count."""
+    return {"temp_sum": running_sum("temperature", scale=2), "cnt": running_count()}
+
+
+def min_max_aggs() -> dict[str, RunningAgg]:
+    """First timestamp, running minimum and maximum temperature."""
+    return {
+        "first_ts_ms": first_value("ts_ms", "reading_id", T.LongType()),
+        "temp_min": running_min("temperature"),
+        "temp_max": running_max("temperature"),
+    }
+
+
+def fold_readings(
+    spark: SparkSession,
+    readings: DataFrame,
+    aggs: dict[str, RunningAgg],
+    columns: list[str],
+    name: str,
+) -> DataFrame:
+    """Run per-sensor running aggregates over a readings stream, one
+    micro-batch at a time in the JVM, and return every output row."""
+    base = fresh_dir(spark, name)
+    out = RecordFolder(f"{base}/rows")
+    fold = BatchFold(spark, f"{base}/state", ["sensor_id"], ["reading_id"], aggs)
+
+    def emit(rows: DataFrame, batch_id: int) -> None:
+        out.write_batch(rows.select(*columns), batch_id)
+
+    each_batch(readings.select(*READING_COLUMNS), fold_each_batch(fold, emit), f"{base}/checkpoint")
+    return out.read(spark)
 
 
 def stream_sensor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its sensor's running roll-up, computed on a stream."""
-    return drain_to_table(spark, rollup_stream(readings_stream(spark, data_dir)), "sensor-rollup")
+    return fold_readings(
+        spark,
+        readings_stream(spark, data_dir),
+        rollup_aggs(),
+        ["reading_id", "sensor_id", "ts_ms", "temp_sum", "cnt"],
+        "sensor-rollup",
+    )
 
 
-def min_max_stream(readings: DataFrame) -> DataFrame:
+def stream_rolling_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with its sensor's running minimum and maximum."""
+    return fold_readings(
+        spark,
+        readings_stream(spark, data_dir),
+        min_max_aggs(),
+        ["reading_id", "sensor_id", "first_ts_ms", "temp_min", "temp_max"],
+        "min-max",
+    )
+
+
+def rollup_stream(readings: DataFrame) -> DataFrame:
+    """The per-record roll-up with per-sensor state in the state store."""
     return rolling_stream(
-        readings,
-        "sensor_id",
-        "reading_id",
-        {
-            "first_ts_ms": first_value("ts_ms", "reading_id", T.LongType()),
-            "temp_min": running_min("temperature"),
-            "temp_max": running_max("temperature"),
-        },
-        passthrough=["reading_id", "sensor_id"],
+        readings, "sensor_id", "reading_id", rollup_aggs(), passthrough=["reading_id", "sensor_id", "ts_ms"]
     )
 
 
-def stream_rolling_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with its sensor's running minimum and maximum."""
-    return drain_to_table(spark, min_max_stream(readings_stream(spark, data_dir)), "min-max")
+def min_max_stream(readings: DataFrame) -> DataFrame:
+    """Running minimum and maximum with per-sensor state in the state store."""
+    return rolling_stream(
+        readings, "sensor_id", "reading_id", min_max_aggs(), passthrough=["reading_id", "sensor_id"]
+    )
 
 
 def replayed_readings(spark: SparkSession, data_dir: str) -> DataFrame:

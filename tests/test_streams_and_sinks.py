@@ -142,3 +142,30 @@ def test_streamed_word_hash_over_landings_equals_totals(spark, sf001, scratch):
     got = {r["field"]: r["value"] for r in target.read(spark).collect()}
     totals = running_word_counts(lines).groupBy("word").agg(F.max("cnt").alias("n"))
     assert got == {r["word"]: str(r["n"]) for r in totals.collect()}
+
+
+def test_batch_fold_rollup_survives_restart_and_splits_hot_sensors(spark, sf001, scratch):
+    """The JVM per-batch roll-up over three landings with two restarts, with
+    hot-sensor splitting forced on, equals the table roll-up."""
+    from rollstream.operators.rolling import SkewSplit
+    from rollstream.plans.streams import READING_COLUMNS, rollup_aggs
+    from rollstream.streaming.batches import fold_each_batch
+    from rollstream.streaming.run import each_batch
+
+    landing, ck = f"{scratch}/landing", f"{scratch}/ck"
+    out = f"{scratch}/out"
+    fold = BatchFold(spark, f"{scratch}/state", ["sensor_id"], ["reading_id"], rollup_aggs(),
+                     skew=SkewSplit(hot_rows=300, block_rows=200), snapshot_every=2)
+
+    def emit(rows, batch_id):
+        rows.select("reading_id", "sensor_id", "ts_ms", "temp_sum", "cnt").write.mode("overwrite").parquet(
+            f"{out}/batch_id={batch_id}"
+        )
+
+    for lo, hi in [(0, 1_500_000), (1_500_000, 2_500_000), (2_500_000, 10**12)]:
+        land_readings(spark, sf001, landing, lo, hi)
+        stream = replay_stream(spark, landing, rows_per_partition=2000).select(*READING_COLUMNS)
+        each_batch(stream, fold_each_batch(fold, emit), ck)
+    got = spark.read.parquet(out).drop("batch_id")
+    want = rollup_columns(spark.read.parquet(f"{sf001}/readings.parquet"))
+    assert bag(got.collect()) == bag(want.select(*got.columns).collect())
