@@ -36,3 +36,15 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def path_exists(path: str) -> bool:
+    """Whether a file or folder exists, for local paths and any file system
+    pyarrow can open by URI (``hdfs://``, ``s3://``...)."""
+    from pyarrow import fs
+
+    if "://" in path and not path.startswith("file:"):
+        filesystem, inner = fs.FileSystem.from_uri(path)
+    else:
+        filesystem, inner = fs.LocalFileSystem(), local_path(path)
+    return filesystem.get_file_info(inner).type != fs.FileType.NotFound
