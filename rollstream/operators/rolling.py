@@ -123,10 +123,11 @@ class running_count(RunningAgg):
 class running_sum(RunningAgg):
     """Sum of non-null values so far; null until the first value.
 
-    ``as_long`` sums integers and returns BIGINT.  With ``scale`` set, values are summed exactly as integers in units of
-    ``10**-scale`` (data promised to have that many decimals), so the result
-    does not depend on partitioning or batching.  ``as_decimal`` returns the
-    exact sum as ``DECIMAL(38, scale)`` instead of a double.
+    ``as_long`` sums integers and returns BIGINT.  With ``scale`` set,
+    values are summed exactly as integers in units of ``10**-scale`` (data
+    promised to have that many decimals), so the result does not depend on
+    partitioning or batching.  ``as_decimal`` returns the exact sum as
+    ``DECIMAL(38, scale)`` instead of a double.
     """
 
     expr: Column | str = "value"
