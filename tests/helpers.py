@@ -24,7 +24,11 @@ def bag(rows):
     return Counter(tuple(norm(x) for x in r) for r in rows)
 
 
-def duck(folder: str, sql: str, tables=("text_lines", "readings", "sensors", "word_totals")):
+def duck(
+    folder: str,
+    sql: str,
+    tables=("text_lines", "readings", "sensors", "word_totals", "sensor_messages"),
+):
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
