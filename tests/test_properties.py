@@ -75,3 +75,28 @@ def test_rolling_laws(spark, rows):
         assert r.n == len(vals)
         assert r.m == (max(nonnull) if nonnull else None)
         assert r.s == (round(sum(round(v * 100) for v in nonnull) / 100, 2) if nonnull else None)
+
+
+PIECES = st.sampled_from(
+    [b"sensor_1", b" ", b",", b"-", b"+", b".", b"1", b"42", b"0.5", b"\r\n", b"\n", b";", b"e", b"n/a",
+     b"\xff", b"\xc3", b"\xe2\x82", "传".encode(), b"99999999999999999999", b""]
+)
+VALUES = st.lists(
+    st.one_of(st.none(), st.lists(PIECES, min_size=0, max_size=8).map(b"".join)),
+    min_size=1,
+    max_size=80,
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=VALUES)
+def test_kafka_parse_matches_python_on_random_bytes(spark, values):
+    from rollstream.functions.kafka_values import parse_reading
+    from tests.test_kafka_parse import python_parse
+
+    df = spark.createDataFrame([(v,) for v in values], "value binary")
+    got = [
+        (r.p.valid, r.p.sensor_id, r.p.ts_ms, r.p.temperature)
+        for r in df.select(parse_reading("value").alias("p")).collect()
+    ]
+    assert got == [python_parse(v) for v in values]
