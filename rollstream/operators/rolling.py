@@ -359,17 +359,25 @@ class running_arg_extreme(RunningAgg):
     def fold(self, values, state):
         k, rec = state
         by = values[1].to_numpy(dtype="float64", na_value=np.nan)
-        field_cols = values[3:]
-        out = []
-        better = (lambda a, b: a < b) if self.kind == "min" else (lambda a, b: a > b)
-        for i, x in enumerate(by):
-            if not np.isnan(x) and (k is None or better(x, k)):
-                k = float(x)
-                rec = {
-                    n: _py(field_cols[j].iloc[i]) for j, (n, _, _) in enumerate(self.fields)
-                }
-            out.append(rec)
-        return out, (k, rec)
+        n = len(by)
+        if n == 0:
+            return [], (k, rec)
+        acc = np.fmin if self.kind == "min" else np.fmax
+        start = np.nan if k is None else float(k)
+        running = acc.accumulate(np.concatenate([[start], by]))
+        before = running[:-1]
+        # A row takes over when it is strictly better than everything before
+        # it, so the earliest row wins ties.
+        better = by < before if self.kind == "min" else by > before
+        takes = ~np.isnan(by) & (np.isnan(before) | better)
+        last = np.maximum.accumulate(np.where(takes, np.arange(n), -1))
+        fields = pd.DataFrame(
+            {name: values[3 + j].reset_index(drop=True) for j, (name, _, _) in enumerate(self.fields)}
+        )
+        records = [{key: _py(val) for key, val in r.items()} for r in fields.to_dict("records")]
+        out = [rec if j < 0 else records[j] for j in last]
+        new_k = k if last[-1] < 0 else float(by[last[-1]])
+        return out, (new_k, out[-1])
 
 
 def _py(v):
