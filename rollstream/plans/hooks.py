@@ -10,7 +10,6 @@
 from __future__ import annotations
 
 import json
-import os
 import time
 
 import pandas as pd
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from rollstream.operators.tokenize import tokenize_whitespace
 from rollstream.operators.udf import LifecycleMap, map_with_lifecycle
 from rollstream.plans.text_streams import lines_stream
-from rollstream.session import fresh_dir, local_path
+from rollstream.session import filesystem_of, fresh_dir
 from rollstream.sinks.custom import JsonLinesWriter, deliver
 from rollstream.streaming.run import to_parquet
 
@@ -44,8 +43,8 @@ class HookRecorder(LifecycleMap):
         return pd.DataFrame({"line_id": batch["line_id"], "n_chars": batch["value"].str.len()})
 
     def close(self):
-        root = local_path(self.folder)
-        os.makedirs(root, exist_ok=True)
+        fs, root = filesystem_of(self.folder)
+        fs.create_dir(root, recursive=True)
         name = f"batch-{self.batch_id}-part-{self.partition_id}-attempt-{self.attempt}.json"
         rec = {
             "batch_id": self.batch_id,
@@ -55,8 +54,8 @@ class HookRecorder(LifecycleMap):
             "opened_ms": self.opened_ms,
             "closed_ms": int(time.time() * 1000),
         }
-        with open(os.path.join(root, name), "w", encoding="utf-8") as fh:
-            fh.write(json.dumps(rec) + "\n")
+        with fs.open_output_stream(f"{root.rstrip('/')}/{name}") as out:
+            out.write((json.dumps(rec) + "\n").encode("utf-8"))
 
 
 def lifecycle_hooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,13 +38,19 @@ def local_path(path: str) -> str:
     return path
 
 
-def path_exists(path: str) -> bool:
-    """Whether a file or folder exists, for local paths and any file system
-    pyarrow can open by URI (``hdfs://``, ``s3://``...)."""
+def filesystem_of(path: str):
+    """``(pyarrow file system, path within it)`` for a local path or any URI
+    pyarrow can open (``hdfs://``, ``s3://``...)."""
     from pyarrow import fs
 
     if "://" in path and not path.startswith("file:"):
-        filesystem, inner = fs.FileSystem.from_uri(path)
-    else:
-        filesystem, inner = fs.LocalFileSystem(), local_path(path)
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), local_path(path)
+
+
+def path_exists(path: str) -> bool:
+    """Whether a file or folder exists."""
+    from pyarrow import fs
+
+    filesystem, inner = filesystem_of(path)
     return filesystem.get_file_info(inner).type != fs.FileType.NotFound

@@ -10,12 +10,11 @@ failure.  ``deliver`` attaches such a writer to a stream.
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rollstream.session import local_path
+from rollstream.session import filesystem_of
 from rollstream.streaming.run import run_available
 
 
@@ -38,10 +37,11 @@ def deliver(df: DataFrame, writer: RecordWriter, checkpoint: str, output_mode: s
 
 
 class JsonLinesWriter(RecordWriter):
-    """Example user sink: one JSON-lines file per partition and epoch.
+    """Example user sink: one JSON-lines file per partition and epoch, on
+    any file system pyarrow can open.
 
-    A file is first written under a temporary name and renamed on a clean
-    close, so a failed task leaves no partial file and a retried one
+    A file is first written under a hidden temporary name and renamed on a
+    clean close, so a failed task leaves no partial file and a retried one
     replaces it."""
 
     def __init__(self, folder: str):
@@ -49,21 +49,22 @@ class JsonLinesWriter(RecordWriter):
 
     def open(self, partition_id, epoch_id):
         self.epoch_id, self.partition_id = epoch_id, partition_id
-        root = os.path.join(local_path(self.folder), f"epoch={epoch_id}")
-        os.makedirs(root, exist_ok=True)
-        self.final = os.path.join(root, f"part-{partition_id:05d}.json")
-        self.tmp = self.final + ".inprogress"
-        self.handle = open(self.tmp, "w", encoding="utf-8")
+        self.fs, root = filesystem_of(self.folder)
+        folder = f"{root.rstrip('/')}/epoch={epoch_id}"
+        self.fs.create_dir(folder, recursive=True)
+        self.final = f"{folder}/part-{partition_id:05d}.json"
+        self.tmp = f"{folder}/.part-{partition_id:05d}.json.inprogress"
+        self.stream = self.fs.open_output_stream(self.tmp)
         return True
 
     def process(self, row):
         rec = row.asDict(recursive=True)
         rec["partition_id"] = self.partition_id
-        self.handle.write(json.dumps(rec, ensure_ascii=False, default=str) + "\n")
+        self.stream.write((json.dumps(rec, ensure_ascii=False, default=str) + "\n").encode("utf-8"))
 
     def close(self, error):
-        self.handle.close()
+        self.stream.close()
         if error is None:
-            os.replace(self.tmp, self.final)
+            self.fs.move(self.tmp, self.final)
         else:
-            os.remove(self.tmp)
+            self.fs.delete_file(self.tmp)

@@ -32,7 +32,7 @@ from pyspark.sql.datasource import (
     InputPartition,
 )
 
-from rollstream.session import local_path
+from rollstream.session import filesystem_of, local_path
 
 SOURCE_NAME = "readings_replay"
 READING_SCHEMA = "reading_id bigint, sensor_id string, ts_ms bigint, temperature double"
@@ -51,11 +51,7 @@ class IdRange(InputPartition):
 
 def _filesystem(path: str):
     """The pyarrow file system of ``path`` (local, or a ``scheme://`` URI)."""
-    from pyarrow import fs
-
-    if "://" in path and not path.startswith("file:"):
-        return fs.FileSystem.from_uri(path)[0]
-    return fs.LocalFileSystem()
+    return filesystem_of(path)[0]
 
 
 def _dataset(path: str):
