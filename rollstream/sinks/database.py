@@ -105,7 +105,20 @@ class UpsertTable:
         df.select(*columns).foreachPartition(send)
 
     def stage(self, df: DataFrame, batch_id: int) -> None:
-        """Write the batch into the staging table from the executors."""
+        """Write the batch into the staging table from the executors, after
+        dropping whatever an earlier attempt of the batch staged."""
+        con = self.connect()
+        try:
+            con.cursor().execute(f"DELETE FROM {self._q(self.staging)} WHERE batch_id = {int(batch_id)}")
+            con.commit()
+        finally:
+            con.close()
+        self.stage_partitions(df, batch_id)
+
+    def stage_partitions(self, df: DataFrame, batch_id: int) -> None:
+        """The executor side of ``stage``: each task replaces its own
+        partition's staged rows in one transaction, so a task that runs again
+        (a lost executor, a speculative copy) leaves one copy of its rows."""
         connect, staging, chunk = self.connect, self._q(self.staging), self.chunk
         cols = [*self.keys, *self.values]
         names = ", ".join(["batch_id", "part", *[self._q(c) for c in cols]])
@@ -113,13 +126,6 @@ class UpsertTable:
         sql = f"INSERT INTO {staging} ({names}) VALUES ({marks})"
         mark = self.mark
 
-        con = self.connect()
-        try:
-            con.cursor().execute(f"DELETE FROM {staging} WHERE batch_id = {int(batch_id)}")
-            con.commit()
-        finally:
-            con.close()
-
         def send(rows: Iterable) -> None:
             from pyspark import TaskContext
 

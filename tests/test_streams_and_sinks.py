@@ -169,3 +169,18 @@ def test_batch_fold_rollup_survives_restart_and_splits_hot_sensors(spark, sf001,
     got = spark.read.parquet(out).drop("batch_id")
     want = rollup_columns(spark.read.parquet(f"{sf001}/readings.parquet"))
     assert bag(got.collect()) == bag(want.select(*got.columns).collect())
+
+
+def test_restaged_partitions_leave_one_copy(spark, scratch):
+    """Tasks that stage their partition again (as after a lost executor)
+    replace their rows; the merge then sees each key once."""
+    os.makedirs(local_path(scratch), exist_ok=True)
+    t = UpsertTable(sqlite_connect(f"{scratch}/db.sqlite"), "wc", ["word"], ["count"])
+    t.create({"word": "TEXT", "count": "INTEGER"})
+    batch = spark.createDataFrame([(f"w{i}", i) for i in range(40)], "word string, count int").repartition(4)
+    t.stage(batch, 3)
+    t.stage_partitions(batch, 3)
+    t.stage_partitions(batch, 3)
+    t.merge(3)
+    got = t.read(spark, "word string, count int")
+    assert got.count() == 40 and got.select("word").distinct().count() == 40
