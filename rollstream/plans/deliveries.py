@@ -37,7 +37,7 @@ from rollstream.sinks.services import hash_entries, index_documents, kafka_recor
 from rollstream.sources.replay import replay_stream
 from rollstream.streaming.batches import BatchFold, fold_each_batch
 from rollstream.streaming.run import each_batch
-from rollstream.tables import table_path
+from rollstream.tables import stream_table, table_path
 
 
 def token_order() -> Column:
@@ -46,9 +46,18 @@ def token_order() -> Column:
 
 
 def readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings in delivery order (the replay source), for order-dependent
+    roll-ups."""
     return replay_stream(spark, table_path(data_dir, "readings"))
 
 
+def readings_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings through Spark's file source, for jobs whose result does not
+    depend on delivery order: the vectorised Parquet reader, and
+    ``maxFilesPerTrigger`` can cap a micro-batch."""
+    return stream_table(spark, data_dir, "readings").select(*READING_COLUMNS)
+
+
 def deliver_running_counts(
     spark: SparkSession, lines: DataFrame, base: str, emit: Callable[[DataFrame, int], None]
 ) -> None:
@@ -110,7 +119,7 @@ def sensor_latest_hash(spark: SparkSession, data_dir: str) -> DataFrame:
         payload = hash_entries(batch, F.col("sensor_id"), text_of("temperature"), F.col("reading_id"))
         target.write_batch(payload, batch_id)
 
-    each_batch(readings_stream(spark, data_dir), emit, target.path + "-checkpoint")
+    each_batch(readings_files_stream(spark, data_dir), emit, target.path + "-checkpoint")
     return target.read(spark).select("field", "value")
 
 
@@ -172,7 +181,7 @@ def readings_index_docs(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         index.write_batch(latest_in_batch(docs, ["doc_id"], "_order", ["body"]), batch_id)
 
-    each_batch(readings_stream(spark, data_dir), emit, index.path + "-checkpoint")
+    each_batch(readings_files_stream(spark, data_dir), emit, index.path + "-checkpoint")
     return index.read(spark).select("doc_id", "body")
 
 
@@ -241,7 +250,7 @@ def sensor_alert_routing(
     alerts = RecordFolder(f"{base}/alerts")
     archive = RecordFolder(f"{base}/archive", text=True)
     archive_index = RecordFolder(f"{base}/archive-index")
-    stream = readings_stream(spark, data_dir).select(
+    stream = readings_files_stream(spark, data_dir).select(
         "reading_id",
         record_text("SensorReading", *READING_COLUMNS[1:]).alias("value"),
         F.coalesce(F.col("temperature") > F.lit(threshold), F.lit(False)).alias("high"),
@@ -297,7 +306,7 @@ def jdbc_upsert_sensor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         {"sensor_id": "TEXT", "last_ts_ms": "BIGINT", "temp_sum": "DOUBLE", "cnt": "BIGINT"},
         primary_key=True,
     )
-    upsert_sensor_totals(readings_stream(spark, data_dir), target, f"{base}/checkpoint")
+    upsert_sensor_totals(readings_files_stream(spark, data_dir), target, f"{base}/checkpoint")
     return target.read(spark, "sensor_id string, last_ts_ms bigint, temp_sum double, cnt bigint")
 
 
