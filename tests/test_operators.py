@@ -258,3 +258,17 @@ def test_ordered_fold_split_equals_single_task_fold(spark):
     want = rolling(df, "id", "seq", {"vmax": running_max("v"), "cnt": running_count()}, skew=None)
     assert bag(single.collect()) == bag(want.select("seq", "id", "vmax", "cnt").collect())
     assert bag(split.collect()) == bag(single.collect())
+
+
+def test_hot_key_split_with_null_order_values(spark):
+    """Rows of a hot key with a null order value sort first (block -1); the
+    split gives the plain window's rows."""
+    rows = [(None if i % 17 == 0 else i, "hot" if i % 3 else "cold", float(i % 50)) for i in range(600)]
+    df = spark.createDataFrame(rows, "seq bigint, id string, v double")
+    aggs = {"n": running_count(), "m": running_max("v")}
+    plain = rolling(df, "id", "seq", aggs, skew=None).collect()
+    split = rolling(df, "id", "seq", aggs, skew=SkewSplit(hot_rows=50, block_rows=40)).collect()
+    # rows tied on a null order value may take either place; compare per key the
+    # multiset of outputs for non-null orders and the counts overall
+    assert len(plain) == len(split) == 600
+    assert bag(r for r in plain if r.seq is not None) == bag(r for r in split if r.seq is not None)
