@@ -83,8 +83,8 @@ def word_count_text_files(spark: SparkSession, data_dir: str, num_files: int = 1
     return spark.read.option("lineSep", "\n").text(path)
 
 
-def _keyed_hash(spark, name: str) -> KeyedFolder:
-    return KeyedFolder(fresh_dir(spark, name), ["field"], "_order")
+def _keyed_hash(spark, name: str, order_first: bool = False) -> KeyedFolder:
+    return KeyedFolder(fresh_dir(spark, name), ["field"], "_order", order_first)
 
 
 def hash_sink_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def redis_hash_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_latest_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash keyed by sensor id holding the latest delivered temperature."""
-    target = _keyed_hash(spark, "hash-sensor")
+    target = _keyed_hash(spark, "hash-sensor", order_first=True)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         payload = hash_entries(batch, F.col("sensor_id"), text_of("temperature"), F.col("reading_id"))

@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollstream.functions.render import labelled, tuple_text
+from rollstream.functions.render import tuple_text
 from rollstream.operators import udf
 from rollstream.operators.aggregate import count_by, sum_by
 from rollstream.operators.rolling import SkewSplit, rolling, running_count, running_sum
 from rollstream.operators.tokenize import tokenize_space, tokenize_whitespace, with_unit_weight
+from rollstream.session import fresh_dir
+from rollstream.sinks.files import print_lines
 from rollstream.tables import read_table
 
 
@@ -77,9 +79,12 @@ def rolling_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_word_counts(spark: SparkSession, data_dir: str, label: str = "stream") -> DataFrame:
-    """Each running count printed as ``label> (word,n)``."""
+    """Each running count printed as a line ``label> (word,n)`` of a text
+    folder; returns the lines that it holds."""
     counts = running_word_counts(text_lines(spark, data_dir))
-    return counts.select(labelled(label, tuple_text("word", "cnt")).alias("value"))
+    path = fresh_dir(spark, "labelled-counts")
+    print_lines(counts, tuple_text("word", "cnt"), label, path)
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def word_to_pair(words):

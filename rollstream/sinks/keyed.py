@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 
 
 class KeyedFolder:
-    def __init__(self, path: str, keys: list[str], order: str | None = None):
+    """``order_first``: a late row with a lower ``order`` value never replaces
+    a newer one, whatever batch brings it."""
+
+    def __init__(self, path: str, keys: list[str], order: str | None = None, order_first: bool = False):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = order
+        self.order_first = order_first
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Write one batch's rows (idempotent per ``batch_id``)."""
@@ -32,6 +36,7 @@ class KeyedFolder:
         raw = spark.read.parquet(self.path)
         fields = [c for c in raw.columns if c not in ("batch_id", *self.keys)]
         rank = [F.col("batch_id")] + ([F.col(self.order)] if self.order else [])
+        rank = rank[::-1] if self.order_first else rank
         rec = F.struct(*[F.col(c).alias(c) for c in fields])
         latest = raw.groupBy(*self.keys).agg(F.max_by(rec, F.struct(*rank)).alias("_r"))
         return latest.select(*self.keys, *[F.col("_r").getField(c).alias(c) for c in fields])

@@ -68,6 +68,7 @@ def _row_group_stats(path: str, column: str, cache: dict | None = None) -> list[
 
     Landed files never change, so a ``cache`` keyed by file path lets a
     long-running stream read each footer once instead of on every trigger."""
+    import pyarrow.compute as pc
     import pyarrow.parquet as pq
 
     stats = []
@@ -83,6 +84,11 @@ def _row_group_stats(path: str, column: str, cache: dict | None = None) -> list[
             st = rg.column(idx).statistics
             if rg.num_rows and st is not None and st.has_min_max:
                 found.append((int(st.min), int(st.max), rg.num_rows, frag.path))
+            elif rg.num_rows:  # written without statistics: read the column
+                file = pq.ParquetFile(frag.path, filesystem=frag.filesystem)
+                span = pc.min_max(file.read_row_group(g, columns=[column])[column]).as_py()
+                if span["min"] is not None:
+                    found.append((int(span["min"]), int(span["max"]), rg.num_rows, frag.path))
         if cache is not None:
             cache[frag.path] = found
         stats += found

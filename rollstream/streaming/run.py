@@ -16,14 +16,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rollstream.session import fresh_dir
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float = 3600) -> StreamingQuery:
-    """Start ``writer`` with a checkpoint, let it drain the available input,
-    wait for it to stop and re-raise any failure."""
+def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start ``writer`` with a checkpoint, let it drain the available input
+    however long that takes, and re-raise any failure."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query did not finish within {timeout_s}s")
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return query

@@ -2,8 +2,7 @@
 
 Every table is one Parquet file (or folder) named ``<name>.parquet`` inside a
 data folder.  Streams over the same files use the file source with the
-table's own schema, restricted to that file name so a folder of several
-tables can be shared.
+table's own schema.
 """
 
 from __future__ import annotations
@@ -33,14 +32,11 @@ def stream_table(
 ) -> DataFrame:
     """Streaming read of one table through the file source.
 
-    The file source needs a directory, so the folder is read with a glob
-    filter on the table's file name and the schema taken from the footer.
+    The table may be one file or a folder of part files.  The file source
+    takes a single file only as a pattern, so the path is one that matches
+    just the table.
     """
-    reader = (
-        spark.readStream.schema(table_schema(spark, folder, name))
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("recursiveFileLookup", "false")
-    )
+    reader = spark.readStream.schema(table_schema(spark, folder, name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(table_path(folder, name).removesuffix("parquet") + "[p]arquet")
