@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollstream.llm.components import connected_components
@@ -133,6 +133,27 @@ def _near(a: Column, b: Column, percent: int) -> Column:
     return (a * 100 >= b * percent) & (b * 100 >= a * percent)
 
 
+def _with_partner(entries: DataFrame, percent: int) -> DataFrame:
+    """Entries with another document of fitting size in their shingle's list.
+
+    In the order of sizes, the nearest neighbours tell.  Most shingles occur
+    once, so this single exchange leaves few rows.
+    """
+    by_size = Window.partitionBy("shingle").orderBy("about", "id")
+    n = F.floor(F.col("about") / 64)
+    entries = entries.select(
+        "shingle",
+        "id",
+        n.alias("n"),
+        F.floor(F.col("about") / 8 % 8).alias("matches"),
+        (F.col("about") % 8).alias("level"),
+        F.lag(n).over(by_size).alias("before"),
+        F.lead(n).over(by_size).alias("after"),
+    )
+    near = _near(F.col("n"), F.col("before"), percent), _near(F.col("n"), F.col("after"), percent)
+    return entries.where(F.coalesce(near[0], F.lit(False)) | F.coalesce(near[1], F.lit(False))).drop("before", "after")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose whole sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("set").alias("set_a"))
@@ -161,11 +182,12 @@ def near_duplicates(
         rows.join(classes, of_set)
         .where("id = first")
         .select("id", "n", "matches", F.explode(F.arrays_zip("shingles", "levels")).alias("s"))
-        .select("id", "n", "matches", F.col("s.shingles").alias("shingle"), F.col("s.levels").alias("level"))
+        # One number for three keeps the rows that move small.
+        .select("id", F.expr("(n * 8 + matches) * 8 + s.levels").alias("about"), F.col("s.shingles").alias("shingle"))
     )
-    lists = entries.groupBy("shingle").agg(F.min_by(F.struct("id", "n"), "id").alias("head"), F.max("id").alias("last"))
-    lists = lists.where("head.id < last").select("shingle", "head")
-    entries = stage(entries.join(lists, "shingle"), "entries")
+    entries = stage(_with_partner(entries, percent), "entries")
+    lists = entries.groupBy("shingle").agg(F.min_by(F.struct("id", "n"), "id").alias("head"))
+    entries = entries.join(lists, "shingle")
 
     members = entries.select("id").distinct()
     sets = texts.join(members, "id", "left_semi").select("id", F.arrow_udf(_sets, "array<long>")("text").alias("set"))
