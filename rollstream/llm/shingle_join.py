@@ -206,12 +206,15 @@ def near_duplicates(
     labelled = labelled.join(open_lists.where("x < y").select("shingle"), "shingle")
     one, other = (labelled.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "matches", "level", "component")]) for s in "ab")
     needed = F.least("matches_a", "matches_b")
+    # What two documents share is in both prefixes or after one of them.
+    both = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent) - 1e-9)
+    after = F.ceil(F.greatest("n_a", "n_b") * percent / 100 - 1e-9) - needed
     rest = (
         one.join(other, "shingle")
         .where("component_a < component_b")
         .where(_near(F.col("n_a"), F.col("n_b"), percent) & (F.greatest("level_a", "level_b") <= needed))
         .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-        .agg(F.count(F.lit(1)).alias("shared"), F.min(needed).alias("needed"))
+        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.greatest(needed, both - after)).alias("needed"))
         .where("shared >= needed")
         .select("a", "b")
     )
