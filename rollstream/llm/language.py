@@ -22,7 +22,7 @@ from rollstream.tables import read_table
 
 UNDETERMINED = "und"
 #: Labelled text per language: at most so many bytes, from so many documents.
-REFERENCE_BYTES = 40_000
+REFERENCE_BYTES = 25_000
 REFERENCE_DOCUMENTS = 400
 #: Texts are parsed in pieces of so many bytes, all pieces side by side.
 PIECE = 512
@@ -106,7 +106,7 @@ class Parser:
         return count
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _parsers(references: tuple[tuple[str, bytes], ...]) -> list[Parser]:
     return [Parser(text) for _, text in references]
 

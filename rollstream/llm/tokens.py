@@ -18,7 +18,7 @@ USUAL_BYTES = bytes(b for b in range(256) if not UNUSUAL.match(chr(b)))
 #: Where white space is more than one space or line end between two words.
 GAPS = ("  ", "\n ", " \n", "\n\n", "\t", "\r")
 #: Words whose ids one Python worker keeps; frequent words come early.
-MEMO_WORDS = 500_000
+MEMO_WORDS = 250_000
 
 
 def default_tokenizer() -> str:

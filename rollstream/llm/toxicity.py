@@ -35,7 +35,7 @@ LEAST_MATCH = 0.45
 POWER = 3
 THRESHOLD = 0.3
 #: Words that one Python worker remembers.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 250_000
 BITS = 6
 #: Punctuation between letters is often there to hide a word.
 CLEAN = str.maketrans("", "", string.punctuation)
@@ -263,7 +263,7 @@ def toxicity(text: str, model: Model) -> Column:
     return score(text)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def kernel_of(landmarks: tuple[str, ...]) -> Kernel:
     """The kernel of a set of landmarks, one for each Python worker."""
     return Kernel(list(landmarks))
