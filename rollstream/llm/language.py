@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollstream.llm.arrays import slices, utf8
+from rollstream.llm.staging import small_batches
 from rollstream.tables import read_table
 
 UNDETERMINED = "und"
@@ -146,6 +147,7 @@ def fit_references(
     ``most_documents`` of each language, and share ``most_bytes`` evenly.
     Rows without text or label teach nothing.
     """
+    small_batches(labelled.sparkSession)
     known = labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0))
     rates = {r[lang]: min(1.0, most_documents / r["count"]) for r in known.groupBy(lang).count().collect()}
     if not rates:

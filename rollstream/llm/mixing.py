@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from rollstream.llm.arrays import word_counts
-from rollstream.llm.staging import stage
+from rollstream.llm.staging import small_batches, stage
 from rollstream.tables import read_table
 
 #: Documents of a source that one task decides together.
@@ -132,6 +132,7 @@ def plan_mix(
 
 
 def _sized(docs: DataFrame, id: str, text: str, source: str) -> DataFrame:
+    small_batches(docs.sparkSession)
     return docs.select(
         F.col(id).alias("id"), F.col(source).alias("source"), count_words(text).alias("size")
     )

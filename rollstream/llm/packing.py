@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollstream.llm.staging import small_batches
 from rollstream.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -113,6 +114,7 @@ def pack(
         of = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
         return pa.array([cut(t.as_py(), size, tokenizer) for t in column], pa.list_(of))
 
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(id).alias(id), F.explode(pieces(text)).alias("p")).select(id, "p.*")
     # A fixed order within fixed partitions: a task that runs again packs alike.
     dealt = rows.repartition(F.xxhash64(id, "piece", "ids_crc32"))

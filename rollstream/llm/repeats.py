@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rollstream.llm.arrays import slices, utf8
 from rollstream.llm.shingles import mixed
-from rollstream.llm.staging import stage
+from rollstream.llm.staging import small_batches, stage
 from rollstream.tables import read_table
 
 LENGTH = 400
@@ -241,6 +241,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     is removed, in all its places.  Null texts count as empty, and texts
     shorter than LENGTH stay whole.  Repeated rows are repeated text.
     """
+    small_batches(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(id).alias("id"), F.xxhash64(F.lit(1), body, id).alias("doc"), body.alias("text"))
     long = rows.where(F.octet_length("text") >= LENGTH).select("doc", "text")

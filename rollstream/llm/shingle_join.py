@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollstream.llm.components import connected_components
-from rollstream.llm.staging import stage
+from rollstream.llm.staging import small_batches, stage
 from rollstream.tables import read_table
 
 #: Counters for the frequencies of shingles: 8 MB for any size of input.
@@ -173,6 +173,7 @@ def near_duplicates(
     Null texts and texts without words have no shingles and link with nothing.
     Rows with equal sets are linked.  Rows that share an id are one document.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     frequent = frequencies(texts)
     rows = stage(texts.mapInArrow(_prefixes(frequent, percent), PREFIXES), "prefixes")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rollstream.session import fresh_dir
 
@@ -25,3 +25,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers a few megabytes at a time.
+
+    The default of 10,000 rows is far more memory for documents than for
+    numbers.  The setting stays, as results are computed later.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))

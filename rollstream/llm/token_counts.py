@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollstream.llm.staging import small_batches
 from rollstream.llm.tokens import encoder
 from rollstream.tables import read_table
 
@@ -112,6 +113,7 @@ def count_tokens(
         counts = prefix_counts(tokenizer)
         return pa.array([counts.at_words(t.as_py() or "")[-1] for t in column], pa.int64())
 
+    small_batches(docs.sparkSession)
     found = docs.select(
         F.col(id),
         F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollstream.llm.language import held_out
+from rollstream.llm.staging import small_batches
 from rollstream.tables import read_table
 
 #: Texts per label that the model learns from, at most.
@@ -232,6 +233,7 @@ def fit(toxic: list[str], clean: list[str], landmarks: int = LANDMARKS) -> Model
 def fit_table(labelled: DataFrame, text: str = "text", label: str = "toxic", most: int = SAMPLE_TEXTS) -> Model:
     """Learn from a table, of at most about ``most`` rows for each label,
     chosen by a hash of their text.  Other labels than 0 and 1 are left out."""
+    small_batches(labelled.sparkSession)
     known = labelled.where(F.col(label).isin(0, 1) & (F.length(text) > 0))
     counts = {r[label]: r["count"] for r in known.groupBy(label).count().collect()}
     dice = F.pmod(F.xxhash64(text), F.lit(1_000_000)) / 1_000_000
