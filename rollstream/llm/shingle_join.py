@@ -118,13 +118,16 @@ def _prefixes(frequent: np.ndarray, percent: int):
 
 
 def _sets(column: pa.Array) -> pa.Array:
+    """Whole sets, each shingle as half of its hash.  Two documents of 500
+    shingles then share one by chance in one of 17,000 pairs, which tells only
+    if they also lie exactly at the limit."""
     from rollstream.llm.shingles import shingle_sets
 
     ends, values = [np.zeros(1, dtype=np.int64)], []
     for _, offsets, hashes in shingle_sets(column):
         ends.append(offsets[1:] + ends[-1][-1])
-        values.append(hashes.view(np.int64))
-    flat = np.concatenate(values) if values else np.zeros(0, dtype=np.int64)
+        values.append(hashes.astype(np.uint32).view(np.int32))
+    flat = np.concatenate(values) if values else np.zeros(0, dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(flat))
 
 
@@ -191,7 +194,7 @@ def near_duplicates(
     entries = entries.join(lists, "shingle")
 
     members = entries.select("id").distinct()
-    sets = texts.join(members, "id", "left_semi").select("id", F.arrow_udf(_sets, "array<long>")("text").alias("set"))
+    sets = texts.join(members, "id", "left_semi").select("id", F.arrow_udf(_sets, "array<int>")("text").alias("set"))
     sets = stage(sets, "shingle-sets")
     heads = (
         entries.where((F.col("id") != F.col("head.id")) & _near(F.col("n"), F.col("head.n"), percent))
