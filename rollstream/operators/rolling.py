@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollstream.functions.columns import col_of
+from rollstream.session import fresh_dir
 
 
 class RunningAgg:
@@ -395,79 +396,74 @@ class SkewSplit:
     """How ``rolling`` splits hot keys.
 
     ``hot_rows``: a key with more rows than this is split.
-    ``block_rows``: target rows per block of a hot key.
-    ``max_hot_keys``: at most this many keys (the largest) are split; the
-    rest run unsplit, which is exact, only less balanced.  It bounds the
-    broadcast table of hot keys.
-    ``eager``: find the hot keys with a small job first (its result has at
-    most ``max_hot_keys`` rows) and use the plain window when there are
-    none; otherwise the hot-key list stays a lazy part of one plan.
+    ``block_rows``: target rows per block of the largest key; smaller hot
+    keys are cut into as many, smaller blocks.
+    ``eager``: look for hot keys with a small job first and use the plain
+    window when there are none; otherwise the hot keys stay a lazy part of
+    one plan, each cut into ``LAZY_BLOCKS`` blocks.
     """
 
     hot_rows: int = 2_000_000
     block_rows: int = 1_000_000
-    max_hot_keys: int = 10_000
     eager: bool = True
 
 
+LAZY_BLOCKS = 100
+
+
 def _order_cols(order_by) -> list[Column]:
     return [col_of(c) for c in ([order_by] if isinstance(order_by, (str, Column)) else order_by)]
 
 
 def hot_keys(src: DataFrame, keys: list[str], lead: Column, skew: SkewSplit) -> DataFrame | None:
-    """Keys with more than ``skew.hot_rows`` rows (the ``skew.max_hot_keys``
-    largest), with the range of their leading order column and their block
-    count.  A map-side-combined count, so a hot key costs one partial row per
-    task.  With ``skew.eager`` the list is computed now (it is bounded by
-    ``max_hot_keys`` rows) and ``None`` means no key is hot."""
+    """Keys with more than ``skew.hot_rows`` rows, with ``_cuts``: the values
+    of the leading order column that part their rows into blocks of about
+    equal row count, however unevenly the values lie.
+
+    Keys are counted with a map-side-combined aggregation, so a hot key costs
+    one partial row per task.  With ``skew.eager`` only the largest count
+    comes to the driver; ``None`` means no key is hot, else the keys are
+    written to the shared folder, where the planner sees their real size."""
+    sizes = src.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(skew.hot_rows))
+    blocks = LAZY_BLOCKS
+    if skew.eager:
+        largest = sizes.agg(F.max("_n")).first()[0]
+        if largest is None:
+            return None
+        blocks = max(2, -(-largest // skew.block_rows))
+    shares = [i / blocks for i in range(1, blocks)]
     stats = (
-        src.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min(lead).alias("_lo"),
-            F.max(lead).alias("_hi"),
-        )
-        .where(F.col("_n") > F.lit(skew.hot_rows))
-        .orderBy(F.desc("_n"))
-        .limit(skew.max_hot_keys)
-        .select(
-            *keys,
-            "_lo",
-            "_hi",
-            F.ceil(F.col("_n") / F.lit(float(skew.block_rows))).alias("_nb"),
-        )
+        src.select(*keys, lead.alias("_lead"))
+        .join(sizes.select(*keys), keys)
+        .groupBy(*keys)
+        .agg(F.percentile_approx("_lead", shares, max(10_000, 10 * blocks)).alias("_cuts"))
+        .withColumn("_is_hot", F.lit(True))
     )
     if not skew.eager:
         return stats
-    found = stats.collect()
-    if not found:
-        return None
-    return src.sparkSession.createDataFrame(found, stats.schema)
+    path = fresh_dir(src.sparkSession, "hot-keys")
+    stats.write.parquet(path)
+    return src.sparkSession.read.schema(stats.schema).parquet(path)
 
 
 def hot_key_blocks(src: DataFrame, keys: list[str], lead: Column, stats: DataFrame) -> DataFrame:
     """Add ``_blk`` and ``_hot`` to ``src`` given the hot keys ``stats``.
 
-    Rows of a hot key get a block number from the leading order column, so
-    each block is a contiguous order range of about ``block_rows`` rows
-    (nulls first, as block -1).  Every other row is in block 0.  The hot-key
-    list is bounded by ``max_hot_keys``, which is what makes broadcasting it
-    safe at any input size.
+    Rows of a hot key get the number of cuts below their leading order
+    column, so each block is a contiguous order range (nulls first, as block
+    -1).  Every other row is in block 0.
     """
-    tagged = src.join(F.broadcast(stats), on=keys, how="left")
-    span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
+    tagged = src.join(stats, on=keys, how="left")
     block = (
-        F.when(F.col("_nb").isNull(), F.lit(0))
+        F.when(F.col("_is_hot").isNull(), F.lit(0))
         .when(lead.isNull(), F.lit(-1))
-        .otherwise(
-            F.floor((lead - F.col("_lo")).cast("double") * F.col("_nb").cast("double") / span)
-        )
+        .otherwise(F.coalesce(F.size(F.filter("_cuts", lambda cut: cut < lead)), F.lit(0)))
         .cast("long")
     )
     return tagged.select(
         *[F.col(c) for c in src.columns],
         block.alias("_blk"),
-        F.col("_nb").isNotNull().alias("_hot"),
+        F.col("_is_hot").isNotNull().alias("_hot"),
     )
 
 

@@ -7,10 +7,10 @@ Column expressions and reduced to one write per key where the store is
 keyed, and each micro-batch is handed to its target under its batch id, so a
 replayed micro-batch rewrites the same writes.  Targets here are folders
 under the shared folder (``KeyedFolder`` for keyed stores, ``RecordFolder``
-for append-only ones) and SQLite for the SQL upsert; ``RedisHash``,
-``ElasticsearchIndex``, ``KafkaTopic`` and ``UpsertTable`` deliver the same
-payloads to live services.  Every job returns what its target holds
-afterwards.
+for append-only ones) and SQLite for the SQL upsert; a job's
+``service`` (a ``KafkaTopic``, ``RedisHash`` or ``ElasticsearchIndex``) is sent
+each batch from there.  Every job returns what its folder holds afterwards;
+called again with the same ``job_dir`` it goes on where it stopped.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from rollstream.plans.text_streams import lines_stream
 from rollstream.plans.words import word_count
 from rollstream.session import fresh_dir, local_path
 from rollstream.sinks.database import UpsertTable
-from rollstream.sinks.files import RecordFolder, write_text_files
+from rollstream.sinks.files import Outbox, RecordFolder, write_text_files
 from rollstream.sinks.keyed import KeyedFolder, latest_in_batch
 from rollstream.sinks.services import hash_entries, index_documents, kafka_records
 from rollstream.sources.replay import replay_stream
@@ -83,14 +83,16 @@ def word_count_text_files(spark: SparkSession, data_dir: str, num_files: int = 1
     return spark.read.option("lineSep", "\n").text(path)
 
 
-def _keyed_hash(spark, name: str, order_first: bool = False) -> KeyedFolder:
-    return KeyedFolder(fresh_dir(spark, name), ["field"], "_order", order_first)
+def _keyed_hash(spark, name: str, job_dir: str | None, service) -> Outbox:
+    return Outbox(KeyedFolder(job_dir or fresh_dir(spark, name), ["field"], "_order"), service)
 
 
-def hash_sink_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def hash_sink_word_totals(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, service=None
+) -> DataFrame:
     """Hash keyed by word holding each word's running count; the last
     write per word wins, so the hash ends with every word's total."""
-    target = _keyed_hash(spark, "hash-word")
+    target = _keyed_hash(spark, "hash-word", job_dir, service)
 
     def emit(rows: DataFrame, batch_id: int) -> None:
         target.write_batch(hash_entries(rows, F.col("word"), F.col("cnt"), token_order()), batch_id)
@@ -99,10 +101,12 @@ def hash_sink_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(spark).select("field", "value")
 
 
-def redis_hash_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def redis_hash_word_count(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, service=None
+) -> DataFrame:
     """Hash ``wordcount`` with the running count as field and the word as
     value: per count, the word of the last token that reached it."""
-    target = _keyed_hash(spark, "hash-count")
+    target = _keyed_hash(spark, "hash-count", job_dir, service)
 
     def emit(rows: DataFrame, batch_id: int) -> None:
         target.write_batch(hash_entries(rows, F.col("cnt"), F.col("word"), token_order()), batch_id)
@@ -111,15 +115,17 @@ def redis_hash_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(spark).select("field", "value")
 
 
-def sensor_latest_hash(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hash keyed by sensor id holding the latest delivered temperature."""
-    target = _keyed_hash(spark, "hash-sensor", order_first=True)
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        payload = hash_entries(batch, F.col("sensor_id"), text_of("temperature"), F.col("reading_id"))
-        target.write_batch(payload, batch_id)
+def sensor_latest_hash(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, service=None
+) -> DataFrame:
+    """Hash keyed by sensor id holding the latest delivered temperature: that
+    of the largest reading id so far, whichever micro-batch brought it."""
+    target = _keyed_hash(spark, "hash-sensor", job_dir, service)
 
-    each_batch(readings_files_stream(spark, data_dir), emit, target.path + "-checkpoint")
+    latest = readings_files_stream(spark, data_dir).groupBy(F.col("sensor_id").alias("field")).agg(
+        F.max_by(text_of("temperature"), "reading_id").alias("value"), F.max("reading_id").alias("_order")
+    )
+    each_batch(latest, target.write_batch, target.path + "-checkpoint", "update")
     return target.read(spark).select("field", "value")
 
 
@@ -128,9 +134,11 @@ def count_document(word: str = "word", n: str = "cnt") -> Column:
     return F.create_map(F.lit("word"), F.col(word), F.lit("count"), F.col(n).cast("string"))
 
 
-def index_word_count_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_word_count_docs(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, service=None
+) -> DataFrame:
     """One id-less document per running count in index ``wordcount``."""
-    index = RecordFolder(fresh_dir(spark, "index-wordcount"))
+    index = Outbox(RecordFolder(job_dir or fresh_dir(spark, "index-wordcount")), service)
 
     def emit(rows: DataFrame, batch_id: int) -> None:
         index.write_batch(index_documents(rows, count_document()), batch_id)
@@ -141,10 +149,12 @@ def index_word_count_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def index_docs_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_docs_with_ids(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, service=None
+) -> DataFrame:
     """Running counts indexed with the word as document id: one current
     document per word, unchanged by replays and reruns."""
-    index = KeyedFolder(fresh_dir(spark, "index-ids"), ["doc_id"], "_order")
+    index = Outbox(KeyedFolder(job_dir or fresh_dir(spark, "index-ids"), ["doc_id"], "_order"), service)
 
     def emit(rows: DataFrame, batch_id: int) -> None:
         docs = rows.select(
@@ -168,10 +178,12 @@ def reading_document() -> Column:
     return F.map_from_entries(F.filter(entries, lambda e: e["v"].isNotNull()))
 
 
-def readings_index_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_index_docs(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, service=None
+) -> DataFrame:
     """Readings indexed with the reading id as document id, so redelivered
     copies collapse into one document."""
-    index = KeyedFolder(fresh_dir(spark, "index-readings"), ["doc_id"], "_order")
+    index = Outbox(KeyedFolder(job_dir or fresh_dir(spark, "index-readings"), ["doc_id"], "_order"), service)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         docs = batch.select(
@@ -185,11 +197,13 @@ def readings_index_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.read(spark).select("doc_id", "body")
 
 
-def kafka_sink_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def kafka_sink_word_count(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, service=None
+) -> DataFrame:
     """Every running count as keyless text ``(word,n)`` on topic
     ``wordcount``, also printed as lines."""
-    base = fresh_dir(spark, "kafka-wordcount")
-    topic = RecordFolder(f"{base}/topic")
+    base = job_dir or fresh_dir(spark, "kafka-wordcount")
+    topic = Outbox(RecordFolder(f"{base}/topic"), service)
     printed = RecordFolder(f"{base}/printed", text=True)
 
     def emit(rows: DataFrame, batch_id: int) -> None:
@@ -200,12 +214,14 @@ def kafka_sink_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read(spark).select("key", "value", "topic")
 
 
-def kafka_encode_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+def kafka_encode_rollups(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, service=None
+) -> DataFrame:
     """Per-sensor running roll-ups on a topic as ``(id,ts,sum,cnt)`` text
     keyed by sensor id; the sum is exact with two decimals.  The roll-up
     continues across micro-batches from per-sensor state."""
-    base = fresh_dir(spark, "kafka-rollups")
-    topic = RecordFolder(f"{base}/topic")
+    base = job_dir or fresh_dir(spark, "kafka-rollups")
+    topic = Outbox(RecordFolder(f"{base}/topic"), service)
     fold = BatchFold(
         spark,
         f"{base}/state",
@@ -223,11 +239,13 @@ def kafka_encode_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read(spark).select("key", "value")
 
 
-def fan_out_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def fan_out_word_counts(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, service=None
+) -> DataFrame:
     """Each running count sent to a Kafka topic and to a text folder; each
     micro-batch is computed once and persisted while both sinks write."""
-    base = fresh_dir(spark, "fan-out")
-    topic = RecordFolder(f"{base}/kafka")
+    base = job_dir or fresh_dir(spark, "fan-out")
+    topic = Outbox(RecordFolder(f"{base}/kafka"), service)
     text = RecordFolder(f"{base}/text", text=True)
 
     def emit(rows: DataFrame, batch_id: int) -> None:
@@ -241,13 +259,11 @@ def fan_out_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sensor_alert_routing(
-    spark: SparkSession, data_dir: str, threshold: float = HIGH_THRESHOLD
-) -> DataFrame:
+def sensor_alert_routing(spark: SparkSession, data_dir: str, threshold: float = HIGH_THRESHOLD, job_dir: str | None = None, service=None) -> DataFrame:
     """Readings above ``threshold`` go to an alert topic, all others to a
     text archive; each micro-batch is split once and written to both."""
-    base = fresh_dir(spark, "alerts")
-    alerts = RecordFolder(f"{base}/alerts")
+    base = job_dir or fresh_dir(spark, "alerts")
+    alerts = Outbox(RecordFolder(f"{base}/alerts"), service)
     archive = RecordFolder(f"{base}/archive", text=True)
     archive_index = RecordFolder(f"{base}/archive-index")
     stream = readings_files_stream(spark, data_dir).select(

@@ -316,3 +316,41 @@ def sensor_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.select(
         "reading_id", "sensor_id", "ts_ms", "temperature", "high_threshold", "site"
     ).distinct()
+
+
+def site_hourly_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature statistics per site and hour of event time.
+
+    Redelivered readings count once.  Readings of unregistered sensors have a
+    null site, those without a time a null hour; values that devices send on a
+    failed probe are no temperatures.  Readings are summed up per sensor and
+    hour before they meet the registry, so a busy sensor is no hot join key."""
+    distinct = readings(spark, data_dir).select("reading_id", "sensor_id", "ts_ms", "temperature").distinct()
+    measured = ~F.isnan("temperature") & ~F.col("temperature").isin(*DEVICE_ERROR_VALUES)
+    hourly = (
+        distinct.select(
+            registry_sensor_id().alias("sensor_id"),
+            F.expr("(ts_ms - pmod(ts_ms, 3600000)) div 3600000").alias("hour"),
+            F.when(measured, F.col("temperature")).alias("t"),
+        )
+        .groupBy("sensor_id", "hour")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count("t").alias("known"),
+            F.min("t").alias("low"),
+            F.max("t").alias("high"),
+            F.sum("t").alias("total"),
+        )
+    )
+    sites = read_table(spark, data_dir, "sensors").select("sensor_id", "site")
+    return (
+        hourly.join(sites, "sensor_id", "left")
+        .groupBy("site", "hour")
+        .agg(
+            F.sum("n").alias("readings"),
+            F.sum("known").alias("temp_cnt"),
+            F.min("low").alias("temp_min"),
+            F.max("high").alias("temp_max"),
+            (F.sum("total") / F.sum("known")).alias("temp_avg"),
+        )
+    )

@@ -139,3 +139,15 @@ FROM readings r
 JOIN sensors s ON s.sensor_id = regexp_replace(lower(trim(r.sensor_id)), '^sensor-', 'sensor_')
 WHERE r.temperature > s.high_threshold AND r.temperature NOT IN (85.0, -127.0)
   AND r.arrival_ts >= s.installed_at AND (s.retired_at IS NULL OR r.arrival_ts < s.retired_at)"""
+
+SITE_HOURLY_TEMPERATURES_SQL = """
+WITH r AS (
+  SELECT DISTINCT reading_id, regexp_replace(lower(trim(sensor_id)), '^sensor-', 'sensor_') AS id,
+         CAST(floor(ts_ms / 3600000.0) AS BIGINT) AS hour,
+         CASE WHEN NOT isnan(temperature) AND temperature NOT IN (85.0, -127.0) THEN temperature END AS t
+  FROM readings)
+SELECT s.site, r.hour, count(*) AS readings, count(t) AS temp_cnt,
+       min(t) AS temp_min, max(t) AS temp_max, avg(t) AS temp_avg
+FROM r LEFT JOIN sensors s ON s.sensor_id = r.id GROUP BY s.site, r.hour"""
+
+GATEWAY_ROLLUP_SQL = SENSOR_ROLLUP_SQL.replace("FROM readings", "FROM gateway_readings")

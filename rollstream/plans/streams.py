@@ -12,8 +12,9 @@ expired) carries the running values across micro-batches and restarts.
 store (``rolling_stream``), for sources that do cap micro-batches, such as
 Kafka with ``maxOffsetsPerTrigger``.
 
-Each job runs its stream over the input present at start, with its own
-checkpoint under the shared folder, and returns what its output holds.
+Each job runs its stream over the input present at start and returns what its
+output holds.  Called again with the same ``job_dir``, it goes on where it
+stopped; without one it takes a fresh folder.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ from rollstream.sources.replay import replay_stream
 from rollstream.streaming.batches import BatchFold, fold_each_batch
 from rollstream.streaming.run import drain_to_table, each_batch
 from rollstream.streaming.state import rolling_stream
-from rollstream.tables import table_path
+from rollstream.tables import stream_table, table_path
 
 READING_COLUMNS = ["reading_id", "sensor_id", "ts_ms", "temperature"]
 
@@ -65,10 +66,11 @@ def fold_readings(
     aggs: dict[str, RunningAgg],
     columns: list[str],
     name: str,
+    job_dir: str | None = None,
 ) -> DataFrame:
     """Run per-sensor running aggregates over a readings stream, one
     micro-batch at a time in the JVM, and return every output row."""
-    base = fresh_dir(spark, name)
+    base = job_dir or fresh_dir(spark, name)
     out = RecordFolder(f"{base}/rows")
     fold = BatchFold(spark, f"{base}/state", ["sensor_id"], ["reading_id"], aggs)
 
@@ -79,7 +81,7 @@ def fold_readings(
     return out.read(spark)
 
 
-def stream_sensor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sensor_rollup(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Every reading with its sensor's running roll-up, computed on a stream."""
     return fold_readings(
         spark,
@@ -87,10 +89,11 @@ def stream_sensor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         rollup_aggs(),
         ["reading_id", "sensor_id", "ts_ms", "temp_sum", "cnt"],
         "sensor-rollup",
+        job_dir,
     )
 
 
-def stream_rolling_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rolling_min_max(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Every reading with its sensor's running minimum and maximum."""
     return fold_readings(
         spark,
@@ -98,6 +101,7 @@ def stream_rolling_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
         min_max_aggs(),
         ["reading_id", "sensor_id", "first_ts_ms", "temp_min", "temp_max"],
         "min-max",
+        job_dir,
     )
 
 
@@ -115,14 +119,27 @@ def min_max_stream(readings: DataFrame) -> DataFrame:
     )
 
 
-def replayed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def replayed_readings(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """All stored readings, delivered through the replay source."""
-    return drain_to_table(spark, readings_stream(spark, data_dir), "replay")
+    return drain_to_table(spark, readings_stream(spark, data_dir), "replay", job_dir)
 
 
-def printed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def printed_readings(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Replayed readings printed as ``SensorReading(id,ts,temperature)``."""
     lines = readings_stream(spark, data_dir).select(
         "reading_id", record_text("SensorReading", *READING_COLUMNS[1:]).alias("line")
     )
-    return drain_to_table(spark, lines, "printed")
+    return drain_to_table(spark, lines, "printed", job_dir)
+
+
+def stream_gateway_rollup(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """The running roll-up of every gateway reading.  One sensor may hold a
+    third of a micro-batch; its rows are cut into blocks like any hot key."""
+    return fold_readings(
+        spark,
+        stream_table(spark, data_dir, "gateway_readings"),
+        rollup_aggs(),
+        ["reading_id", "sensor_id", "ts_ms", "temp_sum", "cnt"],
+        "gateway-rollup",
+        job_dir,
+    )

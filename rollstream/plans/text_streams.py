@@ -60,25 +60,25 @@ def ingest_landed_lines(
     to_parquet(lines.select("line_id", "arrived_at", "value"), out_dir, checkpoint)
 
 
-def bounded_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def bounded_text_stream(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """The landed text read once as a stream that stops after the last line."""
     lines = lines_stream(spark, data_dir).select("file_path", "line_no", "value")
-    return drain_to_table(spark, lines, "bounded-lines")
+    return drain_to_table(spark, lines, "bounded-lines", job_dir)
 
 
-def stamp_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def stamp_processing_time(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Each line stamped with its micro-batch's processing time in epoch
     milliseconds; ``current_timestamp`` is fixed per micro-batch."""
     stamped = lines_stream(spark, data_dir).select(
         "line_id", F.unix_millis(F.current_timestamp()).alias("stamp_ms")
     )
-    return drain_to_table(spark, stamped, "stamped")
+    return drain_to_table(spark, stamped, "stamped", job_dir)
 
 
-def stream_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_totals(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Current total per word, kept by a streaming aggregation in update
     mode: each micro-batch overwrites the totals of the words it changed."""
-    base = fresh_dir(spark, "word-totals")
+    base = job_dir or fresh_dir(spark, "word-totals")
     target = KeyedFolder(f"{base}/table", ["word"])
     tokens = tokenize_whitespace(lines_stream(spark, data_dir), carry=[])
     totals = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
@@ -86,10 +86,10 @@ def stream_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(spark).select("word", "cnt")
 
 
-def stream_word_count_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_count_to_text(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Every token's running word count written as ``(word,n)`` to a text
     folder; counts continue across micro-batches from per-word state."""
-    base = fresh_dir(spark, "stream-word-count")
+    base = job_dir or fresh_dir(spark, "stream-word-count")
     out = RecordFolder(f"{base}/text", text=True)
     tokens = tokenize_whitespace(lines_stream(spark, data_dir), carry=["line_id"])
     fold = BatchFold(spark, f"{base}/state", ["word"], ["line_id", "pos"], {"cnt": running_count()})

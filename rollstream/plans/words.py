@@ -8,7 +8,7 @@ reads ``<data_dir>/text_lines.parquet`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollstream.functions.render import tuple_text
@@ -135,11 +135,13 @@ class PairWithOne(udf.LifecycleMap):
 
 def lifecycle_rolling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Space tokens (empty kept) pass a map with per-task hooks, then fold
-    running counts per word."""
+    running counts per word.  The mapped rows are written once, as the
+    roll-up may read them more often than the user's map should run."""
     tokens = tokenize_space(text_lines(spark, data_dir))
-    paired = udf.map_with_lifecycle(
-        tokens, PairWithOne(), "line_id bigint, pos int, word string, cnt int"
-    )
+    path = fresh_dir(spark, "mapped-words")
+    schema = "line_id bigint, pos int, word string, cnt int"
+    udf.map_with_lifecycle(tokens, PairWithOne(), schema).write.parquet(path)
+    paired = spark.read.schema(schema).parquet(path)
     out = rolling(
         paired.withColumnRenamed("cnt", "one"),
         "word",
@@ -147,3 +149,42 @@ def lifecycle_rolling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         {"cnt": running_sum("one", as_long=True)},
     )
     return out.select("line_id", "pos", "word", "cnt")
+
+
+def top_words_per_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of each day's landed lines (UTC days),
+    ranked from 1; equal counts are ranked by word."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("arrived_at") / 86_400_000_000).cast("int"))
+    tokens = tokenize_whitespace(text_lines(spark, data_dir).withColumn("day", day), carry=["day"])
+    order = Window.partitionBy("day").orderBy(F.desc("cnt"), "word")
+    ranked = count_by(tokens, ["day", "word"]).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("day", "rank", "word", "cnt")
+
+
+def word_totals_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the stored word totals with totals recounted from the text.
+
+    One row per word of either side, with its occurrences, its stored rows and
+    a status: ``missing`` (no row), ``unknown`` (not in the text), ``stale``
+    (a row with another count), ``repeated`` (several right rows) or ``right``."""
+    counted = count_by(tokenize_space(text_lines(spark, data_dir), carry=[], keep_empty=False), "word")
+    stored = read_table(spark, data_dir, "word_totals").groupBy("word").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("count").alias("known"),
+        F.min("count").alias("low"),
+        F.max("count").alias("high"),
+    )
+    right = (F.col("known") == F.col("rows")) & (F.col("low") == F.col("cnt")) & (F.col("high") == F.col("cnt"))
+    status = (
+        F.when(F.col("rows").isNull(), "missing")
+        .when(F.col("cnt").isNull(), "unknown")
+        .when(~F.coalesce(right, F.lit(False)), "stale")
+        .when(F.col("rows") > 1, "repeated")
+        .otherwise("right")
+    )
+    return counted.join(stored, "word", "full").select(
+        "word",
+        F.coalesce("cnt", F.lit(0)).alias("text_cnt"),
+        F.coalesce("rows", F.lit(0)).alias("row_cnt"),
+        status.alias("status"),
+    )

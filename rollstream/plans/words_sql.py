@@ -116,3 +116,26 @@ FROM word_totals w LEFT JOIN totals t ON t.word = w.word
 UNION ALL
 SELECT t.word, CAST(t.cnt AS INTEGER) FROM totals t
 WHERE NOT EXISTS (SELECT 1 FROM word_totals w WHERE w.word = t.word)"""
+
+TOP_WORDS_PER_DAY_SQL = r"""
+WITH tokens AS (
+  SELECT CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS day,
+         unnest(regexp_split_to_array(value, '[ \t\n\x0B\f\r]')) AS word
+  FROM text_lines),
+totals AS (SELECT day, word, count(*) AS cnt FROM tokens WHERE word <> '' GROUP BY ALL)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY cnt DESC, word) AS INTEGER) AS rank, word, cnt
+FROM totals QUALIFY rank <= 10"""
+
+WORD_TOTALS_AUDIT_SQL = """
+WITH tokens AS (SELECT unnest(string_split(value, ' ')) AS word FROM text_lines),
+counted AS (SELECT word, count(*) AS n FROM tokens WHERE word <> '' GROUP BY word),
+words AS (SELECT word FROM counted UNION SELECT word FROM word_totals),
+seen AS (
+  SELECT w.word, coalesce(c.n, 0) AS text_cnt,
+         (SELECT count(*) FROM word_totals t WHERE t.word = w.word) AS row_cnt,
+         (SELECT count(*) FROM word_totals t WHERE t.word = w.word AND t.count = coalesce(c.n, 0)) AS right_cnt
+  FROM words w LEFT JOIN counted c ON c.word = w.word)
+SELECT word, text_cnt, row_cnt,
+       CASE WHEN row_cnt = 0 THEN 'missing' WHEN text_cnt = 0 THEN 'unknown'
+            WHEN right_cnt < row_cnt THEN 'stale' WHEN row_cnt > 1 THEN 'repeated' ELSE 'right' END AS status
+FROM seen"""

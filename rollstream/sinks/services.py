@@ -50,7 +50,10 @@ class RedisHash:
             try:
                 pipe = client.pipeline(transaction=False)
                 for i, r in enumerate(rows, 1):
-                    pipe.hset(name, r["field"], r["value"])
+                    if r["value"] is None:  # a hash holds no nulls
+                        pipe.hdel(name, r["field"])
+                    else:
+                        pipe.hset(name, r["field"], r["value"])
                     if i % size == 0:
                         pipe.execute()
                 pipe.execute()
@@ -74,9 +77,13 @@ def index_documents(df: DataFrame, body: Column, doc_id: Column | None = None) -
 class ElasticsearchIndex:
     """Deliver documents with the bulk API, one request per ``batch`` docs.
 
-    ``client_factory`` returns a client with ``bulk(operations=...)``."""
+    ``client_factory`` returns a client with ``bulk(operations=...)``, as
+    version 8 of the client has it.  Servers from version 8 on know only the
+    document type ``_doc`` and refuse requests that name one; give
+    ``doc_type`` for older servers.  A document that the index rejects fails
+    the batch."""
 
-    def __init__(self, client_factory: Callable, index: str, doc_type: str = "_doc", batch: int = 500):
+    def __init__(self, client_factory: Callable, index: str, doc_type: str | None = None, batch: int = 500):
         self.client_factory = client_factory
         self.index = index
         self.doc_type = doc_type
@@ -84,22 +91,28 @@ class ElasticsearchIndex:
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         factory, index, size = self.client_factory, self.index, self.batch
-        doc_type = self.doc_type
+        kind = {"_type": self.doc_type} if self.doc_type else {}
+
+        def bulk(client, ops: list) -> None:
+            answer = client.bulk(operations=ops)
+            if answer["errors"]:
+                failed = [i for item in answer["items"] for i in item.values() if i.get("error")]
+                raise RuntimeError(f"index {index} rejected {len(failed)} documents, first: {failed[:1]}")
 
         def send(rows: Iterable) -> None:
             client = factory()
             ops = []
             try:
                 for r in rows:
-                    action = {"_index": index, "_type": doc_type}
+                    action = {"_index": index, **kind}
                     if r["doc_id"] is not None:
                         action["_id"] = r["doc_id"]
                     ops += [{"index": action}, dict(r["body"])]
                     if len(ops) >= 2 * size:
-                        client.bulk(operations=ops)
+                        bulk(client, ops)
                         ops = []
                 if ops:
-                    client.bulk(operations=ops)
+                    bulk(client, ops)
             finally:
                 client.close()
 

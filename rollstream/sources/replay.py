@@ -1,18 +1,18 @@
 """A user-defined source that replays stored sensor readings.
 
 Registered under the name ``readings_replay``.  It exposes a folder (or
-file) of Parquet readings as a stream whose offsets are positions in
-delivery order: an offset is the last ``reading_id`` delivered.  Each
-micro-batch takes everything that has landed after the committed offset; its
-id range is cut into sub-ranges of about ``rows_per_partition`` rows (from
+file) of Parquet readings as a stream.  A micro-batch takes every row of the
+files that landed since the last one, whatever ids they hold, so a copy that is
+delivered again much later is read like any other row.  The id range of the
+new files is cut into sub-ranges of about ``rows_per_partition`` rows (from
 the Parquet footers' row-group statistics, read on the driver) and the
 sub-ranges are read in parallel on executors with predicate pushdown, so no
 rows pass through the driver.  Restarts resume after the last committed
 offset from the query's checkpoint.
 
-Because an offset is a reading id, files must land in id order: a file
-whose ids are all at or below the committed offset is never read.  Landing
-a reading id range per file, in order, meets this.
+An offset names the files taken that were modified in the last hour before the
+newest one, and counts all older files as taken.  So a file may land late by up
+to an hour of its modification time, and offsets stay small.
 
 The same class serves batch reads (``spark.read.format(...)``).
 
@@ -24,7 +24,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -32,9 +36,12 @@ from pyspark.sql.datasource import (
     InputPartition,
 )
 
-from rollstream.session import filesystem_of, local_path
+from rollstream.session import filesystem_of
 
 SOURCE_NAME = "readings_replay"
+#: How late a file may land after it was last modified.
+LATEST_NS = 3600 * 10**9
+FOOTERS_AT_ONCE = 32
 READING_SCHEMA = "reading_id bigint, sensor_id string, ts_ms bigint, temperature double"
 
 
@@ -49,63 +56,51 @@ class IdRange(InputPartition):
         self.root = root
 
 
-def _filesystem(path: str):
-    """The pyarrow file system of ``path`` (local, or a ``scheme://`` URI)."""
-    return filesystem_of(path)[0]
+def _landed(path: str) -> list:
+    """The data files under ``path``, hidden and unfinished ones left out."""
+    filesystem, inner = filesystem_of(path)
+    found = filesystem.get_file_info(inner)
+    if found.type == fs.FileType.File:
+        return [found]
+    files = filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=True, recursive=True))
+    inside = len(found.path.rstrip("/")) + 1
+    return [
+        f for f in files
+        if f.type == fs.FileType.File and not any(part[0] in "_." for part in f.path[inside:].split("/") if part)
+    ]
 
 
-def _dataset(path: str):
-    import pyarrow.dataset as ds
-
-    if "://" in path and not path.startswith("file:"):
-        filesystem, inner = _filesystem(path), path.split("://", 1)[1]
-        return ds.dataset(inner, format="parquet", filesystem=filesystem)
-    return ds.dataset(local_path(path), format="parquet")
-
+def _row_group_stats(path: str, files: list[str], column: str) -> list[tuple[int, int, int, str]]:
+    """(min, max, rows, file) of ``column`` for every row group of ``files``,
+    from the footers, many of them at a time."""
+    filesystem = filesystem_of(path)[0]
 
-def _row_group_stats(path: str, column: str, cache: dict | None = None) -> list[tuple[int, int, int, str]]:
-    """(min, max, rows, file) of ``column`` for every row group, from the footers.
-
-    Landed files never change, so a ``cache`` keyed by file path lets a
-    long-running stream read each footer once instead of on every trigger."""
-    import pyarrow.compute as pc
-    import pyarrow.parquet as pq
-
-    stats = []
-    for frag in _dataset(path).get_fragments():
-        if cache is not None and frag.path in cache:
-            stats += cache[frag.path]
-            continue
-        md = pq.ParquetFile(frag.path, filesystem=frag.filesystem).metadata
-        idx = md.schema.names.index(column)
+    def read(name: str) -> list[tuple[int, int, int, str]]:
         found = []
-        for g in range(md.num_row_groups):
-            rg = md.row_group(g)
-            st = rg.column(idx).statistics
-            if rg.num_rows and st is not None and st.has_min_max:
-                found.append((int(st.min), int(st.max), rg.num_rows, frag.path))
-            elif rg.num_rows:  # written without statistics: read the column
-                file = pq.ParquetFile(frag.path, filesystem=frag.filesystem)
-                span = pc.min_max(file.read_row_group(g, columns=[column])[column]).as_py()
-                if span["min"] is not None:
-                    found.append((int(span["min"]), int(span["max"]), rg.num_rows, frag.path))
-        if cache is not None:
-            cache[frag.path] = found
-        stats += found
-    return stats
-
-
-def _plan_ranges(stats, lo: int, hi: int, rows_per_partition: int, root: str = "") -> list[IdRange]:
-    """Cut ``(lo, hi]`` into equal-width id ranges holding about
+        with pq.ParquetFile(name, filesystem=filesystem) as file:
+            at = file.metadata.schema.names.index(column)
+            for g in range(file.metadata.num_row_groups):
+                group = file.metadata.row_group(g)
+                known = group.column(at).statistics
+                if group.num_rows and known is not None and known.has_min_max:
+                    found.append((int(known.min), int(known.max), group.num_rows, name))
+                elif group.num_rows:  # written without statistics: read the column
+                    span = pc.min_max(file.read_row_group(g, columns=[column])[column]).as_py()
+                    if span["min"] is not None:
+                        found.append((int(span["min"]), int(span["max"]), group.num_rows, name))
+        return found
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return [stats for found in pool.map(read, files) for stats in found]
+
+
+def _plan_ranges(stats, rows_per_partition: int, root: str) -> list[IdRange]:
+    """Cut the ids of ``stats`` into equal-width ranges holding about
     ``rows_per_partition`` rows each, estimated from row-group statistics."""
-    if hi <= lo:
+    if not stats:
         return []
-    rows = 0
-    for mn, mx, n, _ in stats:
-        if mx <= lo or mn > hi:
-            continue
-        overlap = (min(mx, hi) - max(mn, lo + 1) + 1) / max(1, mx - mn + 1)
-        rows += n * max(0.0, min(1.0, overlap))
+    lo, hi = min(s[0] for s in stats) - 1, max(s[1] for s in stats)
+    rows = sum(s[2] for s in stats)
     parts = max(1, math.ceil(rows / rows_per_partition))
     width = math.ceil((hi - lo) / parts)
     out, at = [], lo
@@ -124,7 +119,7 @@ def _read_range(column: str, names: list[str], part: IdRange) -> Iterator:
     if not part.files:
         return
     flt = (ds.field(column) > part.lo) & (ds.field(column) <= part.hi)
-    files = ds.dataset(part.files, format="parquet", filesystem=_filesystem(part.root))
+    files = ds.dataset(part.files, format="parquet", filesystem=filesystem_of(part.root)[0])
     for batch in files.to_batches(columns=names, filter=flt):
         if batch.num_rows:
             yield batch
@@ -138,12 +133,8 @@ class ReplayBatchReader(DataSourceReader):
         self.names = names
 
     def partitions(self):
-        stats = _row_group_stats(self.path, self.column)
-        if not stats:
-            return [IdRange(0, 0)]
-        lo = min(s[0] for s in stats) - 1
-        hi = max(s[1] for s in stats)
-        return _plan_ranges(stats, lo, hi, self.rows, self.path)
+        stats = _row_group_stats(self.path, [f.path for f in _landed(self.path)], self.column)
+        return _plan_ranges(stats, self.rows, self.path) or [IdRange(0, 0)]
 
     def read(self, partition):
         return _read_range(self.column, self.names, partition)
@@ -155,25 +146,24 @@ class ReplayStreamReader(DataSourceStreamReader):
         self.column = options.get("order_column", "reading_id")
         self.rows = int(options.get("rows_per_partition", 1_000_000))
         self.names = names
-        self.footers: dict = {}
-
-    def _bounds(self):
-        stats = _row_group_stats(self.path, self.column, self.footers)
-        if not stats:
-            return stats, None, None
-        return stats, min(s[0] for s in stats), max(s[1] for s in stats)
 
     def initialOffset(self):
-        _, lo, _ = self._bounds()
-        return {"after": (lo - 1) if lo is not None else -1}
+        return {"all_until": -1, "files": []}
 
     def latestOffset(self):
-        _, lo, hi = self._bounds()
-        return {"after": hi if hi is not None else -1}
+        landed = _landed(self.path)
+        until = max((f.mtime_ns for f in landed), default=0) - LATEST_NS
+        return {"all_until": until, "files": sorted(f.path for f in landed if f.mtime_ns > until)}
 
     def partitions(self, start, end):
-        stats = _row_group_stats(self.path, self.column, self.footers)
-        return _plan_ranges(stats, int(start["after"]), int(end["after"]), self.rows, self.path)
+        before, now = set(start["files"]), set(end["files"])
+        new = [
+            f.path for f in _landed(self.path)
+            if f.path not in before
+            and f.mtime_ns > start["all_until"]
+            and (f.path in now or f.mtime_ns <= end["all_until"])
+        ]
+        return _plan_ranges(_row_group_stats(self.path, new, self.column), self.rows, self.path)
 
     def read(self, partition):
         return _read_range(self.column, self.names, partition)

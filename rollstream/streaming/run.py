@@ -45,9 +45,10 @@ def each_batch(
     return run_available(writer, checkpoint)
 
 
-def drain_to_table(spark, df: DataFrame, name: str, partitions: int | None = None) -> DataFrame:
-    """Run a stream over the available input into a fresh Parquet folder in
-    the shared folder and return what the folder holds."""
-    base = fresh_dir(spark, name)
-    to_parquet(df, f"{base}/data", f"{base}/checkpoint", partitions)
+def drain_to_table(spark, df: DataFrame, name: str, job_dir: str | None = None) -> DataFrame:
+    """Run a stream over the available input into a Parquet folder and return
+    what the folder holds.  With the ``job_dir`` of an earlier run it goes on
+    where that run stopped; else it takes a fresh one in the shared folder."""
+    base = job_dir or fresh_dir(spark, name)
+    to_parquet(df, f"{base}/data", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/data")

@@ -27,7 +27,7 @@ def bag(rows):
 def duck(
     folder: str,
     sql: str,
-    tables=("text_lines", "readings", "sensors", "word_totals", "sensor_messages"),
+    tables=("text_lines", "readings", "sensors", "word_totals", "sensor_messages", "gateway_readings"),
 ):
     con = duckdb.connect()
     for t in tables:

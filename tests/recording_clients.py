@@ -42,6 +42,14 @@ class _Pipeline:
 class RecordingElasticsearch(_Recorder):
     def bulk(self, operations):
         self.record("bulk", operations)
+        return {"errors": False, "items": []}
+
+
+class RejectingElasticsearch(_Recorder):
+    """Answers as a server does that refuses a document within a request."""
+
+    def bulk(self, operations):
+        return {"errors": True, "items": [{"index": {"status": 400, "error": {"type": "mapper_parsing_exception"}}}]}
 
 
 class Factory:

@@ -156,7 +156,7 @@ def test_hot_key_split_equals_plain_window(spark):
     df = random_readings(spark)
     aggs = {k: v for k, v in tie_aggs().items()}
     plain = rolling(df, "id", "seq", aggs, skew=None)
-    split = rolling(df, "id", "seq", aggs, skew=SkewSplit(hot_rows=100, block_rows=97, max_hot_keys=2))
+    split = rolling(df, "id", "seq", aggs, skew=SkewSplit(hot_rows=100, block_rows=97))
     lazy = rolling(df, "id", "seq", aggs, skew=SkewSplit(hot_rows=100, block_rows=97, eager=False))
     assert bag(plain.collect()) == bag(split.collect()) == bag(lazy.collect())
     assert split.count() == df.count()

@@ -1,10 +1,10 @@
 """Physical-plan properties that matter at scale: filters and column pruning
-reach the Parquet scan, table roll-ups stay in the JVM, and the hot-key list
-that gets broadcast is bounded."""
+reach the Parquet scan, table roll-ups stay in the JVM, and hot keys are cut
+evenly."""
 
 from pyspark.sql import functions as F
 
-from rollstream.operators.rolling import SkewSplit, hot_keys, running_count, rolling
+from rollstream.operators.rolling import SkewSplit, hot_key_blocks, hot_keys, rolling, running_count
 from rollstream.plans import sensors, words
 from rollstream.plans.sensors import readings, rollup_columns
 
@@ -31,13 +31,15 @@ def test_word_count_combines_before_the_shuffle(spark, sf001):
     assert "partial_count" in plan
 
 
-def test_hot_key_list_is_bounded(spark):
-    df = spark.range(5000).select(
-        (F.col("id") % 50).cast("string").alias("k"), F.col("id").alias("seq")
-    )
-    found = hot_keys(df, ["k"], F.col("seq"), SkewSplit(hot_rows=10, block_rows=20, max_hot_keys=7))
-    assert found is not None and found.count() == 7
-    out = rolling(df, "k", "seq", {"n": running_count()},
-                  skew=SkewSplit(hot_rows=10, block_rows=20, max_hot_keys=7))
-    last = out.groupBy("k").agg(F.max("n").alias("n"))
-    assert {r.n for r in last.collect()} == {100}
+def test_hot_keys_are_all_cut_into_even_blocks(spark):
+    """One far-off order value must not put all other rows into one block."""
+    seq = F.when(F.col("id") == 4999, F.lit(10**15)).otherwise(F.col("id"))
+    df = spark.range(5000).select((F.col("id") % 5).cast("string").alias("k"), seq.alias("seq"))
+    skew = SkewSplit(hot_rows=10, block_rows=100)
+    found = hot_keys(df, ["k"], F.col("seq"), skew)
+    assert found.count() == 5
+    blocks = hot_key_blocks(df, ["k"], F.col("seq"), found).groupBy("k", "_blk").count().collect()
+    assert len(blocks) == 50 and {90 <= b["count"] <= 110 for b in blocks} == {True}
+    out = rolling(df, "k", "seq", {"n": running_count()}, skew=skew)
+    last = out.groupBy("k").agg(F.max("n").alias("n"), F.countDistinct("n").alias("d"))
+    assert {(r.n, r.d) for r in last.collect()} == {(1000, 1000)}
