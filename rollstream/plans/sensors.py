@@ -324,7 +324,8 @@ def site_hourly_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     Redelivered readings count once.  Readings of unregistered sensors have a
     null site, those without a time a null hour; values that devices send on a
     failed probe are no temperatures.  Readings are summed up per sensor and
-    hour before they meet the registry, so a busy sensor is no hot join key."""
+    hour before they meet the registry, so a busy sensor is no hot join key;
+    temperatures have two decimals and are added without rounding errors."""
     distinct = readings(spark, data_dir).select("reading_id", "sensor_id", "ts_ms", "temperature").distinct()
     measured = ~F.isnan("temperature") & ~F.col("temperature").isin(*DEVICE_ERROR_VALUES)
     hourly = (
@@ -339,7 +340,7 @@ def site_hourly_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("t").alias("known"),
             F.min("t").alias("low"),
             F.max("t").alias("high"),
-            F.sum("t").alias("total"),
+            F.sum(F.round(F.col("t") * 100).cast("long")).alias("hundredths"),
         )
     )
     sites = read_table(spark, data_dir, "sensors").select("sensor_id", "site")
@@ -351,6 +352,6 @@ def site_hourly_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("known").alias("temp_cnt"),
             F.min("low").alias("temp_min"),
             F.max("high").alias("temp_max"),
-            (F.sum("total") / F.sum("known")).alias("temp_avg"),
+            (F.sum("hundredths") / 100 / F.sum("known")).alias("temp_avg"),
         )
     )

@@ -147,7 +147,7 @@ WITH r AS (
          CASE WHEN NOT isnan(temperature) AND temperature NOT IN (85.0, -127.0) THEN temperature END AS t
   FROM readings)
 SELECT s.site, r.hour, count(*) AS readings, count(t) AS temp_cnt,
-       min(t) AS temp_min, max(t) AS temp_max, avg(t) AS temp_avg
+       min(t) AS temp_min, max(t) AS temp_max, CAST(sum(CAST(t AS DECIMAL(18,2))) AS DOUBLE) / nullif(count(t), 0) AS temp_avg
 FROM r LEFT JOIN sensors s ON s.sensor_id = r.id GROUP BY s.site, r.hour"""
 
 GATEWAY_ROLLUP_SQL = SENSOR_ROLLUP_SQL.replace("FROM readings", "FROM gateway_readings")
