@@ -10,9 +10,9 @@ sub-ranges are read in parallel on executors with predicate pushdown, so no
 rows pass through the driver.  Restarts resume after the last committed
 offset from the query's checkpoint.
 
-An offset names the files taken that were modified in the last hour before the
-newest one, and counts all older files as taken.  So a file may land late by up
-to an hour of its modification time, and offsets stay small.
+An offset names every file taken, so what counts is whether a file was read,
+not its age: one that lands long after it was last modified is read like any
+other.  The names are packed, as the checkpoint keeps many offsets.
 
 The same class serves batch reads (``spark.read.format(...)``).
 
@@ -22,7 +22,9 @@ Options: ``path`` (required), ``order_column`` (default ``reading_id``),
 
 from __future__ import annotations
 
+import base64
 import math
+import zlib
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -39,8 +41,6 @@ from pyspark.sql.datasource import (
 from rollstream.session import filesystem_of
 
 SOURCE_NAME = "readings_replay"
-#: How late a file may land after it was last modified.
-LATEST_NS = 3600 * 10**9
 FOOTERS_AT_ONCE = 32
 READING_SCHEMA = "reading_id bigint, sensor_id string, ts_ms bigint, temperature double"
 
@@ -70,6 +70,14 @@ def _landed(path: str) -> list:
     ]
 
 
+def _packed(names: list[str]) -> str:
+    return base64.b64encode(zlib.compress("\0".join(sorted(names)).encode())).decode()
+
+
+def _unpacked(names: str) -> set[str]:
+    return set(zlib.decompress(base64.b64decode(names)).decode().split("\0")) - {""}
+
+
 def _row_group_stats(path: str, files: list[str], column: str) -> list[tuple[int, int, int, str]]:
     """(min, max, rows, file) of ``column`` for every row group of ``files``,
     from the footers, many of them at a time."""
@@ -148,21 +156,13 @@ class ReplayStreamReader(DataSourceStreamReader):
         self.names = names
 
     def initialOffset(self):
-        return {"all_until": -1, "files": []}
+        return {"taken": _packed([])}
 
     def latestOffset(self):
-        landed = _landed(self.path)
-        until = max((f.mtime_ns for f in landed), default=0) - LATEST_NS
-        return {"all_until": until, "files": sorted(f.path for f in landed if f.mtime_ns > until)}
+        return {"taken": _packed([f.path for f in _landed(self.path)])}
 
     def partitions(self, start, end):
-        before, now = set(start["files"]), set(end["files"])
-        new = [
-            f.path for f in _landed(self.path)
-            if f.path not in before
-            and f.mtime_ns > start["all_until"]
-            and (f.path in now or f.mtime_ns <= end["all_until"])
-        ]
+        new = sorted(_unpacked(end["taken"]) - _unpacked(start["taken"]))
         return _plan_ranges(_row_group_stats(self.path, new, self.column), self.rows, self.path)
 
     def read(self, partition):

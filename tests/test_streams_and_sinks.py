@@ -43,6 +43,22 @@ def test_replay_stream_rollup_survives_restart(spark, sf001, scratch):
     assert bag(got.collect()) == bag(want.select(*got.columns).collect())
 
 
+def test_replay_stream_reads_files_that_land_long_after_they_were_written(spark, sf001, scratch):
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    land_readings(spark, sf001, landing, 0, 1_500_000)
+    to_parquet(replay_stream(spark, landing), out, ck)
+    land_readings(spark, sf001, landing, 1_500_000, 10**12)
+    folder = local_path(f"{landing}/wave-1500000")
+    for name in os.listdir(folder):
+        written = os.stat(f"{folder}/{name}").st_mtime - 2 * 3600
+        os.utime(f"{folder}/{name}", (written, written))
+    to_parquet(replay_stream(spark, landing), out, ck)
+    to_parquet(replay_stream(spark, landing), out, ck)
+    got = spark.read.parquet(out)
+    want = spark.read.parquet(f"{sf001}/readings.parquet").select(*got.columns)
+    assert bag(got.collect()) == bag(want.collect())
+
+
 def test_replay_table_reads_every_row(spark, sf001):
     got = replay_table(spark, f"{sf001}/readings.parquet", rows_per_partition=5000)
     want = spark.read.parquet(f"{sf001}/readings.parquet").select(*got.columns)
