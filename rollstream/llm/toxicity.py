@@ -31,9 +31,10 @@ LANDMARKS = 200
 #: Weight that each skipped letter of a triple costs, and the most skipped.
 DECAY, MOST_SKIPPED = 0.6, 3
 #: Kernel values below this are chance and count as 0.
-LEAST_MATCH = 0.45
-#: Powers of a kernel are kernels; this one sets full matches apart.
-POWER = 3
+LEAST_MATCH = 0.5
+#: Powers of a kernel are kernels; higher ones set full matches apart, but lose
+#: words with an inserted letter, which match by 0.56 or more.
+POWER = 1
 THRESHOLD = 0.3
 #: Words that one Python worker remembers.
 MEMO_WORDS = 250_000

@@ -37,6 +37,18 @@ def test_toxicity_of_held_out_documents(spark, sf01):
     assert found.toxic[found.predicted == 1].mean() > 0.75
 
 
+def test_one_insult_with_an_inserted_letter_is_toxic(spark, sf01):
+    labels = spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", "toxic")
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").join(labels, "doc_id")
+    model = toxicity.fit_table(docs.where(~language.held_out()))
+    # Insults made up for this test, each added to harmless texts.
+    altered = F.array(*map(F.lit, ["idxiot", "traxsh", "stuxpid", "losxer", "patxhetic", "clowxn", "worthlexss"]))
+    texts = docs.where(language.held_out() & (F.col("toxic") == 0) & F.col("text").isNotNull())
+    texts = texts.select(F.concat_ws(" ", "text", altered[F.col("doc_id") % 7]).alias("text"))
+    scores = [r[0] for r in texts.select(toxicity.toxicity("text", model)).collect()]
+    assert sum(s >= toxicity.THRESHOLD for s in scores) > 0.6 * len(scores)
+
+
 def test_gapped_words_match():
     kernel = toxicity.Kernel(["idiot", "stupid"])
     whole, gapped, dotted, other = kernel.describe(["an idiot", "an idixot", "an i.d.i.o.t", "an apple"])
