@@ -145,10 +145,10 @@ def fit_references(
 
     Rows are chosen by a hash of their text, at a rate that leaves about
     ``most_documents`` of each language, and share ``most_bytes`` evenly.
-    Rows without text or label teach nothing.
+    Rows without text or label, or labelled ``und``, teach nothing.
     """
     small_batches(labelled.sparkSession)
-    known = labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0))
+    known = labelled.where((F.col(lang) != UNDETERMINED) & (F.length(text) > 0))
     rates = {r[lang]: min(1.0, most_documents / r["count"]) for r in known.groupBy(lang).count().collect()}
     if not rates:
         return ()
@@ -209,10 +209,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def has_letters(text: str) -> Column:
+    """Whether a text holds a letter of any script; false for null."""
+
+    @F.arrow_udf("boolean")
+    def search(column: pa.Array) -> pa.Array:
+        from rollstream.llm.language import LETTER
+
+        return pa.array([bool(t and LETTER.search(t)) for t in column.to_pylist()], pa.bool_())
+
+    return search(text)
+
+
 def with_known_language(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text is in no language: null, or
-    without a letter.  ``lang`` becomes the predicted language."""
+    without a letter.  ``lang`` becomes the predicted language; it stays as it
+    is where no row teaches one."""
     references = fit_references(docs.where(~held_out()))
+    if not references:
+        return docs.where(has_letters("text"))
     found = docs.withColumn("_p", language_of("text", references))
     return (
         found.where(F.col("_p.lang_pred") != UNDETERMINED)

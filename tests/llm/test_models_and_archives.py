@@ -30,6 +30,14 @@ def test_texts_without_letters_have_no_language(odd_docs, no_docs):
     assert language.with_known_language(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_documents_stay_where_no_language_is_known(odd_docs, odd_rows, label):
+    docs = odd_docs.withColumn("lang", F.lit(label).cast("string"))
+    kept = language.with_known_language(docs).collect()
+    assert sorted(r.doc_id for r in kept) == sorted(r[0] for r in odd_rows if r[1] and r[1].strip())
+    assert {r.lang for r in kept} == {label}
+
+
 def test_toxicity_of_held_out_documents(spark, sf01):
     labels = spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", "toxic")
     found = toxicity.document_toxicity(spark, sf01).where("held_out").join(labels, "doc_id").toPandas()
