@@ -32,6 +32,8 @@ SLICE = 1 << 12
 #: Most shared prefix shingles that a pair may be held to.
 MOST_MATCHES = 4
 PERCENT = 80
+#: Rows without an id are told apart by numbers from here on.
+UNNAMED = 1 << 62
 PREFIXES = "id long, n long, low long, high long, matches int, shingles array<long>, levels array<int>"
 
 
@@ -239,6 +241,12 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one
-    with the smallest id."""
-    groups = near_duplicates(docs, id, text).where(F.col(id) == F.col("component_id"))
-    return docs.join(groups.select(id), id, "left_semi")
+    with the smallest id.
+
+    Rows without an id take part as well: each stands under a hash of the whole
+    row, above all usual ids, so of a group a row with an id stays.
+    """
+    stand_in = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).bitwiseAND(F.lit(UNNAMED - 1)) + F.lit(UNNAMED)
+    keyed = docs.withColumn("_id", F.coalesce(F.col(id), stand_in))
+    groups = near_duplicates(keyed, "_id", text).where(F.col("_id") == F.col("component_id"))
+    return keyed.join(groups.select("_id"), "_id", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

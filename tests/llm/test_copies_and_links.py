@@ -10,6 +10,7 @@ import pytest
 
 from rollstream.llm import exact_copies, repeats, shingle_join, vector_links
 from rollstream.llm.components import connected_components
+from tests.llm.conftest import sentence
 
 
 def components(ids, links):
@@ -83,6 +84,15 @@ def test_near_duplicates(odd_docs, odd_rows):
     assert len(set(group.values())) < len(group)
 
 
+def test_near_duplicates_without_an_id(spark):
+    one, two, three = (sentence(n) for n in (501, 502, 503))
+    rows = [(None, one), (None, one + " end"), (None, two), (5, three), (None, three + " end"), (None, None)]
+    kept = shingle_join.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = [tuple(r) for r in kept.collect()]
+    assert len(found) == 4 and {(None, two), (5, three), (None, None)} < set(found)
+    assert len({(None, one), (None, one + " end")} & set(found)) == 1
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(n, n + 1) for n in range(40)] + [(100, 99), (5, 5)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}
