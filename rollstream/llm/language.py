@@ -4,7 +4,8 @@ For every language, labelled text becomes a suffix automaton, which knows all
 substrings of it.  A document is parsed greedily into the longest phrases that
 the automaton knows.  Text in the automaton's language needs few, long
 phrases; the language with the fewest phrases, normalised by the amount of
-its labelled text, wins.
+its labelled text, wins.  Letters that its labelled text lacks cost as much as
+letters that nothing foretells, so a few labelled words do not win all texts.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from rollstream.tables import read_table
 
 UNDETERMINED = "und"
 #: Labelled text per language: at most so many bytes, from so many documents.
-REFERENCE_BYTES = 25_000
+REFERENCE_BYTES = 40_000
 REFERENCE_DOCUMENTS = 400
+#: What a byte that the labelled text lacks costs, besides its phrase.
+UNKNOWN_BITS = 8
 #: Texts are parsed in pieces of so many bytes, all pieces side by side.
 PIECE = 512
 LETTER = regex.compile(r"\p{L}")
@@ -81,6 +84,7 @@ class Parser:
         self.width = len(used) + 1  # the last column is for unknown symbols
         self.column = np.full(WIDTH, len(used), dtype=np.int32)
         self.column[used] = np.arange(len(used))
+        self.unknown = self.column[SYMBOLS] == len(used)
         moves = suffix_automaton(self.column[symbols].tolist())
         begin = np.ones(self.width, dtype=np.int32)
         for symbol, to in moves[0].items():
@@ -113,8 +117,8 @@ def _parsers(references: tuple[tuple[str, bytes], ...]) -> list[Parser]:
 
 
 def cross_entropies(column: pa.Array, references: tuple[tuple[str, bytes], ...]) -> np.ndarray:
-    """Normalised phrases per byte: a row for each text, a column for each
-    language."""
+    """Bits per byte, for phrases and unknown bytes: a row for each text, a
+    column for each language."""
     data, offsets = utf8(column)
     size = np.diff(offsets)
     out = np.zeros((len(column), len(references)))
@@ -130,7 +134,9 @@ def cross_entropies(column: pa.Array, references: tuple[tuple[str, bytes], ...])
         for k, parser in enumerate(_parsers(references)):
             found = parser.phrases(part, starts, lengths[order])
             total = np.bincount(row[order], weights=found, minlength=b - a)
-            out[a:b, k] = total * parser.per_phrase / np.maximum(size[a:b], 1)
+            unknown = np.diff(np.searchsorted(np.flatnonzero(parser.unknown[part]), offsets[a : b + 1] - offsets[a]))
+            bits = total * parser.per_phrase + unknown * UNKNOWN_BITS
+            out[a:b, k] = bits / np.maximum(size[a:b], 1)
     return out
 
 
@@ -169,9 +175,9 @@ def language_of(text: str, references: tuple[tuple[str, bytes], ...]) -> Column:
     """Struct column of ``lang_pred`` and ``score``.
 
     A text without letters, or null, is ``und`` with score 0.  Otherwise the
-    score is the share of the normalised phrases that the winner saves against
-    the next language (1 if there is no other).  Ties go to the first language
-    in code-point order.
+    score is the share of the bits that the winner saves against the next
+    language (1 if there is no other).  Ties go to the first language in
+    code-point order.
     """
     names = [name for name, _ in references]
 

@@ -3,6 +3,8 @@
 import gzip
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +40,13 @@ def test_documents_stay_where_no_language_is_known(odd_docs, odd_rows, label):
     assert {r.lang for r in kept} == {label}
 
 
+def test_a_language_of_one_word_does_not_win(sf01):
+    docs = pq.read_table(f"{sf01}/documents.parquet", columns=["text", "lang"], filters=[("lang", "=", "en")])
+    texts = [t for t in docs["text"].to_pylist() if t]
+    references = (("en", " ".join(t[:300] for t in texts[:100]).encode()), ("xx", b"ok"))
+    assert (language.cross_entropies(pa.array(texts[100:160]), references).argmin(axis=1) == 0).all()
+
+
 def test_toxicity_of_held_out_documents(spark, sf01):
     labels = spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", "toxic")
     found = toxicity.document_toxicity(spark, sf01).where("held_out").join(labels, "doc_id").toPandas()
