@@ -2,5 +2,6 @@
 
 Each module holds one operator and the job that applies it to a table:
 ``exact_copies``, ``packing``, ``mixing``, ``token_counts``, ``repeats``,
-``toxicity``, ``warc``, ``vector_links``, ``shingle_join`` and ``language``.
+``toxicity``, ``warc``, ``vector_links``, ``shingle_join``, ``language``,
+``secret_scan``, ``hard_negatives`` and ``centroids``.
 """
