@@ -7,10 +7,9 @@ PRECEDING``.  A plain window sends every row of a key to one task, so a key
 holding a third of the data would run in one task.  ``rolling`` therefore
 splits hot keys into blocks of the leading order column:
 
-1. a map-side-combined ``groupBy(keys)`` finds keys with more than
-   ``hot_rows`` rows (at most ``max_hot_keys`` of them, the largest first, so
-   the broadcast is bounded by construction); by default this runs first as a
-   small job, and with no hot key the plain window is used;
+1. a map-side-combined ``groupBy(keys)`` finds keys with more rows than an even
+   share of a task, of which there can't be more than tasks; by default this
+   runs first as a small job, and with no hot key the plain window is used;
 2. rows of a hot key get a block number from their order value, so every
    block is a contiguous order range holding about ``block_rows`` rows;
    other keys form one block;
@@ -46,6 +45,7 @@ class RunningAgg:
     """A decomposable running aggregate.
 
     ``within``/``total``/``carry``/``merge``/``finish`` build the table plan;
+    ``keep``/``kept`` add up the totals of micro-batches;
     ``state_fields``/``fold`` run the same aggregate over pandas batches.
     """
 
@@ -70,6 +70,15 @@ class RunningAgg:
     def finish(self, c: Column) -> Column:
         return c
 
+    # -- totals of batches, added up in a streaming aggregation ------------
+    def keep(self, total: Column, batch: Column) -> Column:
+        """Aggregate of the totals of all batches; one buffer field each."""
+        raise NotImplementedError
+
+    def kept(self, value: Column) -> Column:
+        """The running value that such an aggregate stands for."""
+        return value
+
     # -- pandas fold ------------------------------------------------------
     def state_fields(self, name: str) -> list[T.StructField]:
         raise NotImplementedError
@@ -107,6 +116,9 @@ class running_count(RunningAgg):
     def carry(self, total, w_prev):
         return F.sum(total).over(w_prev)
 
+    def keep(self, total, batch):
+        return F.sum(total)
+
     def merge(self, carry, within, has_prev):
         return F.coalesce(carry, F.lit(0)).cast("long") + within
 
@@ -161,6 +173,9 @@ class running_sum(RunningAgg):
     def carry(self, total, w_prev):
         return F.sum(total).over(w_prev)
 
+    def keep(self, total, batch):
+        return F.sum(total)
+
     def merge(self, carry, within, has_prev):
         return _both_null_or_sum(carry, within)
 
@@ -226,6 +241,9 @@ class _running_extreme(RunningAgg):
     def carry(self, total, w_prev):
         return self._fn(total).over(w_prev)
 
+    def keep(self, total, batch):
+        return self._fn(total)
+
     def state_fields(self, name):
         return [T.StructField(f"{name}_m", T.DoubleType())]
 
@@ -282,6 +300,12 @@ class first_value(RunningAgg):
     def carry(self, total, w_prev):
         return F.first(total, ignorenulls=False).over(w_prev)
 
+    def keep(self, total, batch):
+        return F.min(F.struct(batch.alias("batch"), total.alias("first")))
+
+    def kept(self, value):
+        return value["first"]
+
     def merge(self, carry, within, has_prev):
         return F.when(has_prev, carry).otherwise(within)
 
@@ -343,6 +367,9 @@ class running_arg_extreme(RunningAgg):
     def carry(self, total, w_prev):
         return self._fn(total).over(w_prev)
 
+    def keep(self, total, batch):
+        return self._fn(total)
+
     def merge(self, carry, within, has_prev):
         return F.least(carry, within) if self.kind == "min" else F.greatest(carry, within)
 
@@ -395,19 +422,23 @@ def _py(v):
 class SkewSplit:
     """How ``rolling`` splits hot keys.
 
-    ``hot_rows``: a key with more rows than this is split.
-    ``block_rows``: target rows per block of the largest key; smaller hot
-    keys are cut into as many, smaller blocks.
+    ``hot_rows``: a key with more rows than this is split.  By default that is
+    what a task would have if all rows were dealt evenly, ``LEAST_HOT_ROWS`` at
+    least.
+    ``block_rows``: target rows per block of the largest key (as many as
+    ``hot_rows`` by default); smaller hot keys are cut into as many, smaller blocks.
     ``eager``: look for hot keys with a small job first and use the plain
     window when there are none; otherwise the hot keys stay a lazy part of
     one plan, each cut into ``LAZY_BLOCKS`` blocks.
     """
 
-    hot_rows: int = 2_000_000
-    block_rows: int = 1_000_000
+    hot_rows: int | None = None
+    block_rows: int | None = None
     eager: bool = True
 
 
+#: A task sorts so few rows of one key at once, whatever the others have.
+LEAST_HOT_ROWS = 10_000
 LAZY_BLOCKS = 100
 
 
@@ -416,7 +447,7 @@ def _order_cols(order_by) -> list[Column]:
 
 
 def hot_keys(src: DataFrame, keys: list[str], lead: Column, skew: SkewSplit) -> DataFrame | None:
-    """Keys with more than ``skew.hot_rows`` rows, with ``_cuts``: the values
+    """Keys with more rows than ``skew`` allows in one task, with ``_cuts``: the values
     of the leading order column that part their rows into blocks of about
     equal row count, however unevenly the values lie.
 
@@ -424,13 +455,16 @@ def hot_keys(src: DataFrame, keys: list[str], lead: Column, skew: SkewSplit) ->
     one partial row per task.  With ``skew.eager`` only the largest count
     comes to the driver; ``None`` means no key is hot, else the keys are
     written to the shared folder, where the planner sees their real size."""
-    sizes = src.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(skew.hot_rows))
-    blocks = LAZY_BLOCKS
+    sizes = src.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    blocks, limit = LAZY_BLOCKS, skew.hot_rows or LEAST_HOT_ROWS
     if skew.eager:
-        largest = sizes.agg(F.max("_n")).first()[0]
-        if largest is None:
+        rows, largest = sizes.agg(F.sum("_n"), F.max("_n")).first()
+        tasks = int(src.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        limit = skew.hot_rows or max(LEAST_HOT_ROWS, (rows or 0) // tasks)
+        if largest is None or largest <= limit:
             return None
-        blocks = max(2, -(-largest // skew.block_rows))
+        blocks = max(2, -(-largest // (skew.block_rows or limit)))
+    sizes = sizes.where(F.col("_n") > F.lit(limit))
     shares = [i / blocks for i in range(1, blocks)]
     stats = (
         src.select(*keys, lead.alias("_lead"))

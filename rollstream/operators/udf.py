@@ -118,14 +118,19 @@ def ordered_fold(
     merge: Callable[[tuple, tuple], tuple] | None = None,
     acc_schema: str | T.StructType | None = None,
     skew: SkewSplit | None = SkewSplit(),
+    once: bool = False,
 ) -> DataFrame:
-    """Run an opaque reducer as a running fold per key.
+    """Run an opaque reducer as a running fold per key, on a table or a stream.
 
     The first record of a key becomes ``init(record)``; each later one
     ``reducer(acc, record)``.  Every record emits ``passthrough`` columns
     plus the accumulator's ``out_fields``.  Rows are hash-partitioned and
     sorted within partitions, then folded while streaming through Arrow
-    batches, so no group is ever materialised in memory.
+    batches, so no group is ever materialised in memory.  With ``once``, records
+    that share a key and a place in the order are copies, and the first counts.
+
+    On a stream the accumulator, typed by ``acc_schema``, lives in the state
+    store (``fold_stream``); the rows are the same.
 
     Without ``merge`` a key's rows stay in one task, since an opaque left
     fold cannot be split.  With ``merge`` (combine the accumulators of two
@@ -139,8 +144,18 @@ def ordered_fold(
        which is sorted in front of the block's records as a header row.
     """
     out_schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    acc_type = T._parse_datatype_string(acc_schema) if isinstance(acc_schema, str) else acc_schema
+    if df.isStreaming:
+        from rollstream.streaming.keyed import fold_stream
+
+        if acc_type is None:
+            raise ValueError("a fold over a stream needs acc_schema, the type of its state")
+        return fold_stream(df, keys, order_by, init, reducer, out_fields, out_schema, passthrough, acc_type, once)
+
     cols = list(dict.fromkeys([*keys, *order_by, *passthrough, *df.columns]))
     src = df.select(*cols)
+    if once:
+        src = src.dropDuplicates([*keys, *order_by])
     names = out_schema.fieldNames()
 
     def emit_row(rec, acc):
@@ -166,7 +181,6 @@ def ordered_fold(
 
         return arranged.mapInPandas(run, out_schema)
 
-    acc_type = T._parse_datatype_string(acc_schema) if isinstance(acc_schema, str) else acc_schema
     acc_names = acc_type.fieldNames()
     acc_cols = [f"_acc_{n}" for n in acc_names]
     key_fields = [f for f in src.schema.fields if f.name in keys]

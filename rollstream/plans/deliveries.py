@@ -2,7 +2,7 @@
 
 Each job is a stream: text lines (file source) or readings (the replay
 source) flow in micro-batches; per-record running values continue across
-micro-batches from per-key state (``BatchFold``), the payload is built with
+micro-batches from per-key totals in the state store (``BatchFold``), the payload is built with
 Column expressions and reduced to one write per key where the store is
 keyed, and each micro-batch is handed to its target under its batch id, so a
 replayed micro-batch rewrites the same writes.  Targets here are folders
@@ -59,14 +59,15 @@ def readings_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deliver_running_counts(
-    spark: SparkSession, lines: DataFrame, base: str, emit: Callable[[DataFrame, int], None]
+    spark: SparkSession, lines: DataFrame, base: str, emit: Callable[[DataFrame, int], None], shared: bool = False
 ) -> None:
     """Stream running word counts of ``lines`` (space tokens, empty ones
     dropped, in ``(line_id, pos)`` order) and hand each micro-batch's
-    ``(line_id, pos, word, cnt)`` rows to ``emit(rows, batch_id)``."""
+    ``(line_id, pos, word, cnt)`` rows to ``emit(rows, batch_id)``; ``shared``
+    rows are written more than once."""
     tokens = tokenize_space(lines, carry=["line_id"], keep_empty=False)
     fold = BatchFold(spark, f"{base}/state", ["word"], ["line_id", "pos"], {"cnt": running_count()})
-    each_batch(tokens, fold_each_batch(fold, emit), f"{base}/checkpoint")
+    each_batch(tokens, fold_each_batch(fold, emit, shared), f"{base}/checkpoint")
 
 
 def count_text(word: str = "word", n: str = "cnt") -> Column:
@@ -210,7 +211,7 @@ def kafka_sink_word_count(
         topic.write_batch(kafka_records(rows, count_text(), "wordcount"), batch_id)
         printed.write_batch(rows.select(count_text()), batch_id)
 
-    deliver_running_counts(spark, lines_stream(spark, data_dir), f"{base}/job", emit)
+    deliver_running_counts(spark, lines_stream(spark, data_dir), f"{base}/job", emit, shared=True)
     return topic.read(spark).select("key", "value", "topic")
 
 
@@ -253,7 +254,7 @@ def fan_out_word_counts(
         topic.write_batch(kafka_records(values, F.col("value"), "wordcount"), batch_id)
         text.write_batch(values, batch_id)
 
-    deliver_running_counts(spark, lines_stream(spark, data_dir), f"{base}/job", emit)
+    deliver_running_counts(spark, lines_stream(spark, data_dir), f"{base}/job", emit, shared=True)
     return topic.read(spark).select(F.lit("kafka").alias("sink"), "value").unionByName(
         text.read(spark).select(F.lit("text").alias("sink"), "value")
     )
@@ -344,4 +345,4 @@ def upsert_word_counts(spark: SparkSession, lines: DataFrame, target: UpsertTabl
         )
         target.upsert_batch(latest.select("word", "count"), batch_id)
 
-    deliver_running_counts(spark, lines, f"{base}/job", emit)
+    deliver_running_counts(spark, lines, f"{base}/job", emit, shared=True)

@@ -5,12 +5,11 @@ That source cannot cap a micro-batch (the Python streaming source API has
 no read limit), so a micro-batch may hold everything landed since the last
 one, a hot sensor's rows included.  The roll-ups therefore run per
 micro-batch in the JVM (``BatchFold``): the table plan, which splits hot
-sensors into blocks, computes the batch, and per-sensor state (never
-expired) carries the running values across micro-batches and restarts.
+sensors into blocks, computes the batch, and per-sensor totals in the state
+store (never expired) carry the running values across micro-batches and restarts.
 
-``rollup_stream`` and ``min_max_stream`` are the same roll-ups on the state
-store (``rolling_stream``), for sources that do cap micro-batches, such as
-Kafka with ``maxOffsetsPerTrigger``.
+What depends on each reading's predecessor, or on a reducer that the user wrote,
+goes through each sensor's readings one by one (``ordered_fold``).
 
 Each job runs its stream over the input present at start and returns what its
 output holds.  Called again with the same ``job_dir``, it goes on where it
@@ -20,6 +19,7 @@ stopped; without one it takes a fresh folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollstream.functions.render import record_text
@@ -31,6 +31,7 @@ from rollstream.operators.rolling import (
     running_min,
     running_sum,
 )
+from rollstream.operators.udf import ordered_fold
 from rollstream.session import fresh_dir
 from rollstream.sinks.files import RecordFolder
 from rollstream.sources.replay import replay_stream
@@ -106,19 +107,13 @@ def stream_rolling_min_max(spark: SparkSession, data_dir: str, job_dir: str | No
 
 
 def rollup_stream(readings: DataFrame) -> DataFrame:
-    """The per-record roll-up with per-sensor state in the state store."""
+    """The per-record roll-up as a streaming DataFrame, for sources that cap
+    their micro-batches, such as Kafka with ``maxOffsetsPerTrigger``."""
     return rolling_stream(
         readings, "sensor_id", "reading_id", rollup_aggs(), passthrough=["reading_id", "sensor_id", "ts_ms"]
     )
 
 
-def min_max_stream(readings: DataFrame) -> DataFrame:
-    """Running minimum and maximum with per-sensor state in the state store."""
-    return rolling_stream(
-        readings, "sensor_id", "reading_id", min_max_aggs(), passthrough=["reading_id", "sensor_id"]
-    )
-
-
 def replayed_readings(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """All stored readings, delivered through the replay source."""
     return drain_to_table(spark, readings_stream(spark, data_dir), "replay", job_dir)
@@ -143,3 +138,72 @@ def stream_gateway_rollup(spark: SparkSession, data_dir: str, job_dir: str | Non
         "gateway-rollup",
         job_dir,
     )
+
+
+def temperature_changes(readings: DataFrame) -> DataFrame:
+    """Every reading with a temperature and that of its sensor's reading before
+    (null for the first), on a stream or a table."""
+    return ordered_fold(
+        readings.select(*READING_COLUMNS).where("temperature IS NOT NULL AND NOT isnan(temperature)"),
+        ["sensor_id"],
+        ["reading_id"],
+        lambda reading: (None, reading["temperature"]),
+        lambda last, reading: (last[1], reading["temperature"]),
+        ["previous_temperature", "temperature"],
+        "reading_id long, sensor_id string, ts_ms long, previous_temperature double, temperature double",
+        ["reading_id", "sensor_id", "ts_ms"],
+        acc_schema="previous double, latest double",
+        once=True,
+    )
+
+
+def temperature_jump_alerts(
+    spark: SparkSession, data_dir: str, jump: float = 5.0, job_dir: str | None = None
+) -> DataFrame:
+    """An alert for every reading that differs from its sensor's reading before
+    by more than ``jump`` degrees, however long ago that was.  Redelivered
+    copies and readings without a temperature are passed over."""
+    changes = temperature_changes(stream_table(spark, data_dir, "readings"))
+    alerts = changes.where(F.abs(F.col("temperature") - F.col("previous_temperature")) > jump)
+    return drain_to_table(spark, alerts, "jump-alerts", job_dir)
+
+
+def smoothing(weight: float):
+    """``(init, reducer)`` of exponential smoothing with a count of readings.
+    Readings without a temperature leave the value as it is."""
+
+    def first(reading: dict) -> tuple:
+        return reading["temperature"], 1
+
+    def following(result: tuple, reading: dict) -> tuple:
+        smoothed, cnt = result
+        temperature = reading["temperature"]
+        if smoothed is None or temperature is None:
+            return temperature if smoothed is None else smoothed, cnt + 1
+        return smoothed + weight * (temperature - smoothed), cnt + 1
+
+    return first, following
+
+
+def smoothed(readings: DataFrame, reducer=smoothing(0.2)) -> DataFrame:
+    """Each sensor's result of a user's reducer after every reading, on a stream
+    or a table; redelivered copies count once."""
+    return ordered_fold(
+        readings.select("reading_id", "sensor_id", "temperature"),
+        ["sensor_id"],
+        ["reading_id"],
+        *reducer,
+        ["smoothed", "cnt"],
+        "reading_id long, sensor_id string, smoothed double, cnt long",
+        ["reading_id", "sensor_id"],
+        acc_schema="smoothed double, cnt long",
+        once=True,
+    )
+
+
+def smoothed_temperatures(
+    spark: SparkSession, data_dir: str, weight: float = 0.2, job_dir: str | None = None
+) -> DataFrame:
+    """Every reading with its sensor's smoothed temperature, kept on a stream."""
+    rows = smoothed(stream_table(spark, data_dir, "readings"), smoothing(weight))
+    return drain_to_table(spark, rows, "smoothed", job_dir)

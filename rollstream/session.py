@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -54,3 +54,22 @@ def path_exists(path: str) -> bool:
 
     filesystem, inner = filesystem_of(path)
     return filesystem.get_file_info(inner).type != fs.FileType.NotFound
+
+
+def publish(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a Parquet folder that appears whole or not at all.
+
+    A folder that is already there stays as it is, so a repeated attempt
+    changes nothing.  Files are moved through the file system that Spark uses."""
+    spark = df.sparkSession
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path)
+    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.exists(target):
+        return
+    unfinished = f"{path.rstrip('/')}-{uuid.uuid4().hex[:12]}"
+    folder, name = unfinished.rsplit("/", 1)
+    unfinished = f"{folder}/_{name}"
+    df.write.parquet(unfinished)
+    if not files.rename(hadoop.Path(unfinished), target):
+        raise OSError(f"could not publish {path}")

@@ -10,16 +10,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rollstream.session import fresh_dir
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start ``writer`` with a checkpoint, let it drain the available input
-    however long that takes, and re-raise any failure."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    however long that takes, and re-raise any failure.
+
+    State goes to RocksDB, on disk; a checkpoint written with another store keeps
+    that one."""
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.set(STATE_STORE, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -119,12 +119,11 @@ def test_text_files_exact_count_and_refuse_existing(spark, scratch):
         write_text_files(lines, scratch, 3)
 
 
-def test_batch_fold_snapshots_keep_every_key(spark, scratch):
-    """With a snapshot every 2 batches, keys untouched since early batches
-    still continue correctly later."""
+def test_batch_fold_keeps_every_key(spark, scratch):
+    """Keys untouched since early batches still continue correctly later."""
     words = "a b a c d a b e a c".split()
     df = spark.createDataFrame([(i, w) for i, w in enumerate(words)], "seq bigint, word string")
-    fold = BatchFold(spark, f"{scratch}/state", ["word"], ["seq"], {"cnt": running_count()}, snapshot_every=2)
+    fold = BatchFold(spark, f"{scratch}/state", ["word"], ["seq"], {"cnt": running_count()})
     got = []
     for b in range(5):
         got += fold.apply(df.where(f"seq >= {2 * b} AND seq < {2 * b + 2}"), b).collect()
@@ -171,7 +170,7 @@ def test_batch_fold_rollup_survives_restart_and_splits_hot_sensors(spark, sf001,
     landing, ck = f"{scratch}/landing", f"{scratch}/ck"
     out = f"{scratch}/out"
     fold = BatchFold(spark, f"{scratch}/state", ["sensor_id"], ["reading_id"], rollup_aggs(),
-                     skew=SkewSplit(hot_rows=300, block_rows=200), snapshot_every=2)
+                     skew=SkewSplit(hot_rows=300, block_rows=200))
 
     def emit(rows, batch_id):
         rows.select("reading_id", "sensor_id", "ts_ms", "temp_sum", "cnt").write.mode("overwrite").parquet(
