@@ -30,7 +30,8 @@ from rollstream.plans.sensors import HIGH_THRESHOLD, READING_COLUMNS
 from rollstream.plans.text_streams import lines_stream
 from rollstream.plans.words import word_count
 from rollstream.session import fresh_dir, local_path
-from rollstream.sinks.database import UpsertTable
+from rollstream.sinks.database import KeyedTable, UpsertTable
+from rollstream.sinks.dialects import SQLITE, Dialect
 from rollstream.sinks.files import Outbox, RecordFolder, write_text_files
 from rollstream.sinks.keyed import KeyedFolder, latest_in_batch
 from rollstream.sinks.services import hash_entries, index_documents, kafka_records
@@ -300,31 +301,41 @@ def sqlite_connect(path: str) -> functools.partial:
     return functools.partial(sqlite3.connect, local_path(path), timeout=300)
 
 
-def upsert_sensor_totals(readings: DataFrame, target: UpsertTable, checkpoint: str) -> None:
+def sensor_totals_table(connect: Callable, dialect: Dialect = SQLITE, key_type: str = "TEXT") -> KeyedTable:
+    """The table of current per-sensor totals in a SQL database.  MySQL takes a
+    key of bounded length only, such as ``VARCHAR(255)``."""
+    values = {"last_ts_ms": "BIGINT", "temp_sum": "DOUBLE PRECISION", "cnt": "BIGINT"}
+    return KeyedTable(connect, "sensor_totals", {"sensor_id": key_type}, values, dialect)
+
+
+def upsert_sensor_totals(readings: DataFrame, target: KeyedTable, checkpoint: str) -> None:
     """Keep ``(sensor_id, last_ts_ms, temp_sum, cnt)`` current in a database
     table: a streaming aggregation in update mode, each micro-batch's changed
-    sensors upserted in one transaction."""
+    sensors upserted by the executors."""
     totals = readings.groupBy("sensor_id").agg(
         F.max_by("ts_ms", "reading_id").alias("last_ts_ms"),
         (F.sum(F.round(F.col("temperature") * 100).cast("long")).cast("double") / 100.0).alias("temp_sum"),
         F.count(F.lit(1)).alias("cnt"),
     )
-    each_batch(totals, target.upsert_batch, checkpoint, "update")
+    target.create()
+    each_batch(totals, target.write_batch, checkpoint, "update")
 
 
-def jdbc_upsert_sensor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-sensor roll-ups kept in a database table by keyed upsert."""
-    base = fresh_dir(spark, "jdbc-sensors")
-    os.makedirs(local_path(base), exist_ok=True)
-    target = UpsertTable(
-        sqlite_connect(f"{base}/db.sqlite"), "sensor_totals", ["sensor_id"], ["last_ts_ms", "temp_sum", "cnt"]
-    )
-    target.create(
-        {"sensor_id": "TEXT", "last_ts_ms": "BIGINT", "temp_sum": "DOUBLE", "cnt": "BIGINT"},
-        primary_key=True,
-    )
+def jdbc_upsert_sensor_totals(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, target: KeyedTable | None = None
+) -> DataFrame:
+    """Per-sensor roll-ups kept in a database table by keyed upsert; with the
+    ``job_dir`` of an earlier run the job goes on where that stopped.
+
+    Without a ``target`` the table is in a SQLite file in the job's folder, which
+    suits one machine."""
+    base = job_dir or fresh_dir(spark, "jdbc-sensors")
+    if target is None:
+        os.makedirs(local_path(base), exist_ok=True)
+        target = sensor_totals_table(sqlite_connect(f"{base}/db.sqlite"))
     upsert_sensor_totals(readings_files_stream(spark, data_dir), target, f"{base}/checkpoint")
-    return target.read(spark, "sensor_id string, last_ts_ms bigint, temp_sum double, cnt bigint")
+    columns = "sensor_id string, last_ts_ms bigint, temp_sum double, cnt bigint"
+    return UpsertTable(target.connect, target.table, ["sensor_id"], []).read(spark, columns)
 
 
 def upsert_word_counts(spark: SparkSession, lines: DataFrame, target: UpsertTable, base: str) -> None:

@@ -56,20 +56,34 @@ def path_exists(path: str) -> bool:
     return filesystem.get_file_info(inner).type != fs.FileType.NotFound
 
 
+def _files(spark: SparkSession, path: str):
+    """``(file system, path)`` as Spark itself opens them, for any store."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = _files(spark, path)
+    return files.exists(location)
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Leave an empty file."""
+    files, location = _files(spark, path)
+    files.create(location, True).close()
+
+
 def publish(df: DataFrame, path: str) -> None:
     """Write ``df`` as a Parquet folder that appears whole or not at all.
 
     A folder that is already there stays as it is, so a repeated attempt
-    changes nothing.  Files are moved through the file system that Spark uses."""
+    changes nothing."""
     spark = df.sparkSession
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    target = hadoop.Path(path)
-    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    files, target = _files(spark, path)
     if files.exists(target):
         return
-    unfinished = f"{path.rstrip('/')}-{uuid.uuid4().hex[:12]}"
-    folder, name = unfinished.rsplit("/", 1)
-    unfinished = f"{folder}/_{name}"
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    unfinished = f"{folder}/_{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(unfinished)
-    if not files.rename(hadoop.Path(unfinished), target):
+    if not files.rename(_files(spark, unfinished)[1], target):
         raise OSError(f"could not publish {path}")

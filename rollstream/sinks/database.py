@@ -18,6 +18,9 @@ leaves the table unchanged.  Any DB-API 2.0 driver works; ``connect`` must
 be picklable (a module-level function or ``functools.partial``).  The SQL
 is plain standard SQL (correlated ``UPDATE``, ``INSERT ... SELECT ... WHERE
 NOT EXISTS``), which also runs on databases without ``MERGE``.
+
+``KeyedTable`` is for tables with a primary key.  The database's own upsert
+does the matching there, so the executors write straight into the table.
 """
 
 from __future__ import annotations
@@ -26,6 +29,64 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollstream.sinks.dialects import SQLITE, Dialect
+
+
+def send_rows(connect: Callable, rows: Iterable, columns: list[str], sql: str, chunk: int) -> None:
+    """Run ``sql`` for every row of a partition, in one transaction."""
+    con = connect()
+    try:
+        cur, waiting = con.cursor(), []
+        for row in rows:
+            waiting.append(tuple(row[c] for c in columns))
+            if len(waiting) >= chunk:
+                cur.executemany(sql, waiting)
+                waiting = []
+        if waiting:
+            cur.executemany(sql, waiting)
+        con.commit()
+    finally:
+        con.close()
+
+
+class KeyedTable:
+    """A table with a primary key, written by all executors at once.
+
+    A batch holds each key once and carries absolute values, so a task or a
+    batch that runs again leaves the same rows."""
+
+    def __init__(
+        self,
+        connect: Callable,
+        table: str,
+        keys: dict[str, str],
+        values: dict[str, str],
+        dialect: Dialect = SQLITE,
+        rows_per_statement: int = 1000,
+    ):
+        self.connect, self.table, self.dialect, self.chunk = connect, table, dialect, rows_per_statement
+        #: Names and SQL types of the columns.
+        self.keys, self.values = dict(keys), dict(values)
+
+    def create(self) -> None:
+        """Create the table if it is missing."""
+        name = self.dialect.name
+        columns = ", ".join(f"{name(c)} {kind}" for c, kind in {**self.keys, **self.values}.items())
+        con = self.connect()
+        try:
+            con.cursor().execute(
+                f"CREATE TABLE IF NOT EXISTS {name(self.table)} "
+                f"({columns}, PRIMARY KEY ({self.dialect.names(list(self.keys))}))"
+            )
+            con.commit()
+        finally:
+            con.close()
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        connect, chunk, columns = self.connect, self.chunk, [*self.keys, *self.values]
+        sql = self.dialect.upsert(self.table, list(self.keys), list(self.values))
+        df.select(*columns).foreachPartition(lambda rows: send_rows(connect, rows, columns, sql, chunk))
+
 
 class UpsertTable:
     def __init__(
@@ -35,19 +96,20 @@ class UpsertTable:
         keys: list[str],
         values: list[str],
         staging: str | None = None,
-        paramstyle: str = "qmark",
+        dialect: Dialect = SQLITE,
         rows_per_statement: int = 1000,
     ):
         self.connect = connect
+        self.dialect = dialect
         self.table = table
         self.keys = list(keys)
         self.values = list(values)
         self.staging = staging or f"{table}_staging"
-        self.mark = "?" if paramstyle == "qmark" else "%s"
+        self.mark = dialect.mark
         self.chunk = rows_per_statement
 
     def _q(self, name: str) -> str:
-        return '"' + name.replace('"', '""') + '"'
+        return self.dialect.name(name)
 
     def create(self, types: dict[str, str], primary_key: bool = False, extra: str = "") -> None:
         """Create the target (if missing) and the staging table.  ``types``
@@ -56,53 +118,34 @@ class UpsertTable:
         cols = ", ".join(f"{self._q(c)} {types[c]}" for c in [*self.keys, *self.values])
         pk = f", PRIMARY KEY ({', '.join(self._q(k) for k in self.keys)})" if primary_key else ""
         more = f", {extra}" if extra else ""
+        keys = ", ".join(self._q(k) for k in self.keys)
+        # The merge looks staged rows up by (batch, key) and target rows by key;
+        # without these indexes it is quadratic.
+        indexes = {self.staging: f"batch_id, {keys}"} | ({} if primary_key else {self.table: keys})
+        inline = {
+            t: f", INDEX {self._q(t + '_by_key')} ({c})" if self.dialect.index_in_table else "" for t, c in indexes.items()
+        }
         con = self.connect()
         try:
             cur = con.cursor()
-            cur.execute(f"CREATE TABLE IF NOT EXISTS {self._q(self.table)} ({cols}{more}{pk})")
             cur.execute(
-                f"CREATE TABLE IF NOT EXISTS {self._q(self.staging)} "
-                f"(batch_id BIGINT, part INTEGER, {cols})"
+                f"CREATE TABLE IF NOT EXISTS {self._q(self.table)} ({cols}{more}{pk}{inline.get(self.table, '')})"
             )
-            keys = ", ".join(self._q(k) for k in self.keys)
-            # The merge looks staged rows up by (batch, key) and target rows
-            # by key; without these indexes it is quadratic.
             cur.execute(
-                f"CREATE INDEX IF NOT EXISTS {self._q(self.staging + '_by_key')} "
-                f"ON {self._q(self.staging)} (batch_id, {keys})"
+                f"CREATE TABLE IF NOT EXISTS {self._q(self.staging)} "
+                f"(batch_id BIGINT, part INTEGER, {cols}{inline[self.staging]})"
             )
-            if not primary_key:
-                cur.execute(
-                    f"CREATE INDEX IF NOT EXISTS {self._q(self.table + '_by_key')} "
-                    f"ON {self._q(self.table)} ({keys})"
-                )
+            if not self.dialect.index_in_table:
+                for table, columns in indexes.items():
+                    cur.execute(f"CREATE INDEX IF NOT EXISTS {self._q(table + '_by_key')} ON {self._q(table)} ({columns})")
             con.commit()
         finally:
             con.close()
 
     def append(self, df: DataFrame, columns: list[str]) -> None:
         """Plain inserts of ``columns`` from the executors (no key matching)."""
-        connect, table, chunk = self.connect, self._q(self.table), self.chunk
-        names = ", ".join(self._q(c) for c in columns)
-        sql = f"INSERT INTO {table} ({names}) VALUES ({', '.join([self.mark] * len(columns))})"
-
-        def send(rows: Iterable) -> None:
-            con = connect()
-            try:
-                cur = con.cursor()
-                buf = []
-                for r in rows:
-                    buf.append(tuple(r[c] for c in columns))
-                    if len(buf) >= chunk:
-                        cur.executemany(sql, buf)
-                        buf = []
-                if buf:
-                    cur.executemany(sql, buf)
-                con.commit()
-            finally:
-                con.close()
-
-        df.select(*columns).foreachPartition(send)
+        connect, chunk, sql = self.connect, self.chunk, self.dialect.insert(self.table, columns)
+        df.select(*columns).foreachPartition(lambda rows: send_rows(connect, rows, columns, sql, chunk))
 
     def stage(self, df: DataFrame, batch_id: int) -> None:
         """Write the batch into the staging table from the executors, after

@@ -69,3 +69,29 @@ def calls(folder: str) -> list[list]:
         with open(os.path.join(folder, name), encoding="utf-8") as fh:
             out += [json.loads(line) for line in fh]
     return out
+
+
+class FailingRedis(_Recorder):
+    """A server that can't be reached."""
+
+    def pipeline(self, transaction=True):
+        raise ConnectionError("no route to host")
+
+
+class RecordingDatabase(_Recorder):
+    """A DB-API connection that notes its statements."""
+
+    def cursor(self):
+        return self
+
+    def execute(self, sql, values=()):
+        self.record("execute", sql, list(values))
+
+    def executemany(self, sql, rows):
+        self.record("executemany", sql, [list(row) for row in rows])
+
+    def commit(self):
+        self.record("commit")
+
+    def rollback(self):
+        self.record("rollback")
