@@ -234,9 +234,6 @@ def with_known_language(docs: DataFrame) -> DataFrame:
     references = fit_references(docs.where(~held_out()))
     if not references:
         return docs.where(has_letters("text"))
-    found = docs.withColumn("_p", language_of("text", references))
-    return (
-        found.where(F.col("_p.lang_pred") != UNDETERMINED)
-        .withColumn("lang", F.col("_p.lang_pred"))
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
-    )
+    found = docs.select(F.struct("*").alias("row"), language_of("text", references).alias("p"))
+    found = found.where(F.col("p.lang_pred") != UNDETERMINED)
+    return found.select(F.col("row").withField("lang", F.col("p.lang_pred")).alias("row")).select("row.*")

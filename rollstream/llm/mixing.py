@@ -141,18 +141,11 @@ def _sized(docs: DataFrame, id: str, text: str, source: str) -> DataFrame:
 def mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """``docs`` as the mix holds them: rows left out, once, or repeated."""
     plan = plan_mix(_sized(docs, id, text, source), **options).where("repeats > 0")
-    plan = plan.select(*[F.col(c).alias(f"_{c}") for c in ("id", "source", "size", "repeats")])
-    return (
-        docs.withColumn("_words", count_words(text))
-        .join(
-            plan,
-            F.col(id).eqNullSafe(F.col("_id"))
-            & F.col(source).eqNullSafe(F.col("_source"))
-            & (F.col("_words") == F.col("_size")),
-        )
-        .withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.col("_repeats"))))
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
-    )
+    plan = plan.select(*[F.col(c).alias(f"_{c}") for c in ("id", "source", "size")], F.sequence(F.lit(1), "repeats").alias("epochs"))
+    # Rows travel whole, so their own columns may have any name.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id).alias("id"), F.col(source).alias("source"), count_words(text).alias("size"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("id", "source", "size")]
+    return rows.join(plan, same).select("row", F.explode("epochs")).select("row.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,17 @@ similar enough share at least k shingles within their first
 the shortest prefix would meet many others, a longer one with more required
 matches leaves fewer candidates.  A pair is held to the smaller k of the two.
 
-Candidates are verified exactly, in two rounds.  First every document is
-compared only with the first document of each shingle's list, which ties large
-groups of near copies together without listing their pairs.  Then every
-remaining candidate pair is compared, except within a component, where a
-further link would change nothing.
+Candidates are verified exactly, in three rounds, so that a large group of near
+copies does not cost the square of its size.
+
+1. Every document is compared with one document of each shingle's list, the one
+   with the most shared shingles.  Its close neighbours are its family.
+2. Within a family, sets are told apart by what they lack and add against that
+   first document.  Two of them can be similar, without being linked through it,
+   only if they share much of that difference.  So a second prefix join, over the
+   differences alone, finds all such pairs.
+3. Between families, all candidate pairs are compared, except within a component,
+   where a further link would change nothing.
 """
 
 from __future__ import annotations
@@ -159,14 +165,137 @@ def _with_partner(entries: DataFrame, percent: int) -> DataFrame:
     return entries.where(F.coalesce(near[0], F.lit(False)) | F.coalesce(near[1], F.lit(False))).drop("before", "after")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose whole sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` with both sets and ``i``, the size of what they share."""
     left = sets.select(F.col("id").alias("a"), F.col("set").alias("set_a"))
     right = sets.select(F.col("id").alias("b"), F.col("set").alias("set_b"))
-    both = pairs.join(right, "b").join(left, "a")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    both = both.select("a", "b", shared.alias("i"), (F.size("set_a") + F.size("set_b")).alias("n"))
-    return both.where(F.col("i") * 100 >= (F.col("n") - F.col("i")) * percent).select("a", "b")
+    return pairs.join(right, "b").join(left, "a").withColumn("i", F.size(F.array_intersect("set_a", "set_b")))
+
+
+def _similar(percent: int) -> Column:
+    """Whether a compared pair is similar enough."""
+    return F.col("i") * 100 >= (F.size("set_a") + F.size("set_b") - F.col("i")) * percent
+
+
+def _families(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every document with the heads of its lists, as far as the two share a
+    quarter of all that they hold.
+
+    ``gone`` and ``new`` are what the document lacks and adds against the head,
+    and ``excess`` is how far that is above what a link allows, in percent of a
+    shingle."""
+    shared = entries.groupBy("id").agg(F.count(F.lit(1)).alias("listed"))
+    entries = entries.join(shared, "id")
+    lists = entries.groupBy("shingle").agg(
+        F.max_by(F.struct("id", "n", "listed"), F.struct("listed", -F.col("id"))).alias("head")
+    )
+    heads = (
+        entries.join(lists, "shingle")
+        .where((F.col("id") != F.col("head.id")) & _near(F.col("n"), F.col("head.n"), percent))
+        .select(F.col("head.id").alias("a"), F.col("id").alias("b"), "head.listed")
+        .distinct()
+    )
+    close = F.col("i") * 4 >= F.size("set_a") + F.size("set_b") - F.col("i")
+    gone, new = F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a")
+    return (
+        _compared(heads, sets)
+        .where(close)
+        .select(
+            F.col("b").alias("id"),
+            F.col("a").alias("head"),
+            "listed",
+            _similar(percent).alias("linked"),
+            (F.size(gone) * 100 + F.size(new) * percent - F.size("set_a") * (100 - percent)).alias("excess"),
+            F.size("set_a").alias("n_head"),
+            gone.alias("gone"),
+            new.alias("new"),
+        )
+    )
+
+
+def _pairs_in_families(members: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs ``(a, b)`` of documents with the same head, of which one at
+    least is not linked to it.
+
+    With g and n the sizes of what is gone and new, let w = g + t * n.  Then two
+    members are similar if and only if they share (w + w' - (1 - t) * head) /
+    (1 + t) of their differences, and a member is linked to the head if and only if
+    w <= (1 - t) * head.  So against a member that is not linked, any member must
+    share more than w / (1 + t); and one that is not linked must share its excess,
+    w - (1 - t) * head, with any other.  Differences that are rare in the family
+    come first, and those that occur once only take up places."""
+    apart = members.where("NOT linked").select("head").distinct()
+    # Even numbers are gone, odd ones are new.
+    signed = F.concat(
+        F.transform("gone", lambda x: x.cast("long") * 2), F.transform("new", lambda x: x.cast("long") * 2 + 1)
+    )
+    w = F.col("excess") + F.col("n_head") * (100 - percent)
+    size = F.size("gone") + F.size("new")
+    parts = members.join(apart, "head").select(
+        "head",
+        "id",
+        "component",
+        "linked",
+        (size - F.floor(w / (100 + percent))).alias("short"),
+        F.when(~F.col("linked"), size - F.greatest(F.lit(1), F.ceil(F.col("excess") / 100)) + 1).alias("long"),
+        size.alias("size"),
+        F.explode(signed).alias("part"),
+    )
+    often = parts.groupBy("head", "part").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    parts = parts.join(often, ["head", "part"])
+    from_last = Window.partitionBy("head", "id").orderBy(F.desc("often"), F.desc("part"))
+    parts = parts.withColumn("place", F.col("size") - F.row_number().over(from_last) + 1)
+    parts = parts.where(F.col("place") <= F.greatest("short", F.coalesce("long", F.lit(0))))
+    parts = stage(parts.select("head", "part", "id", "component", "linked", "place", "short", "long"), "differences")
+    one, other = (parts.select("head", "part", *[F.col(c).alias(f"{c}_{s}") for c in parts.columns[2:]]) for s in "ab")
+    both = one.where("NOT linked_a").join(other, ["head", "part"]).where("component_a <> component_b")
+    reach = F.when(F.col("linked_b"), F.col("long_a")).otherwise(F.col("short_a"))
+    return both.where((F.col("place_a") <= reach) & (F.col("place_b") <= F.col("short_b"))).select(
+        F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")
+    )
+
+
+def _meeting_families(entries: DataFrame, percent: int) -> DataFrame:
+    """``(shingle, family_a, family_b)`` where members of two families and two
+    components may be candidates, by the ranges of their sizes and levels."""
+    ranges = {"x": F.min("component"), "y": F.max("component"), "least": F.min("n"), "most": F.max("n")}
+    ranges |= {"level": F.min("level"), "matches": F.max("matches")}
+    lists = entries.groupBy("shingle", "family").agg(*[column.alias(name) for name, column in ranges.items()])
+    first, second = (lists.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in lists.columns[1:]]) for s in "ab")
+    able = (
+        (F.col("family_a") < F.col("family_b"))
+        & ((F.col("x_a") != F.col("y_b")) | (F.col("y_a") != F.col("x_b")))
+        & (F.col("most_a") * 100 >= F.col("least_b") * percent)
+        & (F.col("most_b") * 100 >= F.col("least_a") * percent)
+        & (F.col("level_a") <= F.col("matches_b"))
+        & (F.col("level_b") <= F.col("matches_a"))
+    )
+    return first.join(second, "shingle").where(able).select("shingle", "family_a", "family_b")
+
+
+def _pairs_between_families(entries: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs ``(a, b)`` of different families and components that share
+    enough of their prefixes.  Families meet first, then their members, so that
+    no two members of one family do."""
+    met = _meeting_families(entries, percent)
+    one, other = (
+        entries.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("family", "id", "n", "matches", "level", "component")])
+        for s in "ab"
+    )
+    needed = F.least("matches_a", "matches_b")
+    # What two documents share is in both prefixes or after one of them.
+    both = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent) - 1e-9)
+    after = F.ceil(F.greatest("n_a", "n_b") * percent / 100 - 1e-9) - needed
+    return (
+        one.join(met, ["shingle", "family_a"])
+        .join(other, ["shingle", "family_b"])
+        .where("component_a <> component_b")
+        .where(_near(F.col("n_a"), F.col("n_b"), percent) & (F.greatest("level_a", "level_b") <= needed))
+        .groupBy(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
+        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.greatest(needed, both - after)).alias("needed"))
+        .where("shared >= needed")
+        .select("a", "b")
+    )
 
 
 def near_duplicates(
@@ -192,39 +321,23 @@ def near_duplicates(
         .select("id", F.expr("(n * 8 + matches) * 8 + s.levels").alias("about"), F.col("s.shingles").alias("shingle"))
     )
     entries = stage(_with_partner(entries, percent), "entries")
-    lists = entries.groupBy("shingle").agg(F.min_by(F.struct("id", "n"), "id").alias("head"))
-    entries = entries.join(lists, "shingle")
-
     members = entries.select("id").distinct()
     sets = texts.join(members, "id", "left_semi").select("id", F.arrow_udf(_sets, "array<int>")("text").alias("set"))
     sets = stage(sets, "shingle-sets")
-    heads = (
-        entries.where((F.col("id") != F.col("head.id")) & _near(F.col("n"), F.col("head.n"), percent))
-        .select(F.col("head.id").alias("a"), F.col("id").alias("b"))
-        .distinct()
-    )
-    links = stage(_verified(heads, sets, percent), "links")
-    groups = stage(connected_components(links), "groups")
 
-    labelled = entries.drop("head").join(groups, "id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "id"))
-    open_lists = labelled.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    labelled = labelled.join(open_lists.where("x < y").select("shingle"), "shingle")
-    one, other = (labelled.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "matches", "level", "component")]) for s in "ab")
-    needed = F.least("matches_a", "matches_b")
-    # What two documents share is in both prefixes or after one of them.
-    both = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent) - 1e-9)
-    after = F.ceil(F.greatest("n_a", "n_b") * percent / 100 - 1e-9) - needed
-    rest = (
-        one.join(other, "shingle")
-        .where("component_a < component_b")
-        .where(_near(F.col("n_a"), F.col("n_b"), percent) & (F.greatest("level_a", "level_b") <= needed))
-        .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.greatest(needed, both - after)).alias("needed"))
-        .where("shared >= needed")
-        .select("a", "b")
+    families = stage(_families(entries, sets, percent), "families")
+    links = families.where("linked").select(F.col("head").alias("a"), F.col("id").alias("b"))
+    groups = stage(connected_components(links), "groups")
+    own = families.groupBy("id").agg(F.max_by("head", F.struct("listed", -F.col("head"))).alias("head"))
+    component = F.coalesce("component", "id").alias("component")
+    within = families.join(own, ["id", "head"]).join(groups, "id", "left").select(*families.columns, component)
+    between = (
+        entries.join(groups, "id", "left")
+        .join(own, "id", "left")
+        .select(*entries.columns, F.coalesce("head", "id").alias("family"), component)
     )
-    links = links.union(_verified(rest, sets, percent))
+    rest = _pairs_in_families(within, percent).union(_pairs_between_families(between, percent)).distinct()
+    links = links.union(_compared(rest, sets).where(_similar(percent)).select("a", "b"))
     groups = stage(connected_components(links), "groups")
     found = classes.join(groups, F.col("first") == F.col("id"), "left").select(
         *of_set, F.coalesce("component", "first").alias("component")
@@ -247,6 +360,6 @@ def without_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "te
     row, above all usual ids, so of a group a row with an id stays.
     """
     stand_in = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).bitwiseAND(F.lit(UNNAMED - 1)) + F.lit(UNNAMED)
-    keyed = docs.withColumn("_id", F.coalesce(F.col(id), stand_in))
-    groups = near_duplicates(keyed, "_id", text).where(F.col("_id") == F.col("component_id"))
-    return keyed.join(groups.select("_id"), "_id", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    keyed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id), stand_in).alias("id"), F.col(text).alias("text"))
+    groups = near_duplicates(keyed, "id", "text").where(F.col("id") == F.col("component_id"))
+    return keyed.join(groups.select("id"), "id", "left_semi").select("row.*")

@@ -2,6 +2,7 @@
 against a brute-force version."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -122,3 +123,56 @@ def test_empty_tables(spark, no_docs):
     assert repeats.remove_repeats(no_docs).count() == 0
     assert shingle_join.near_duplicates(no_docs).count() == 0
     assert vector_links.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def family(seed: int, copies: int, edits: tuple[int, int], words: int = 200) -> list[str]:
+    """Made-up near copies: one text with words replaced in each copy."""
+    pick = random.Random(seed)
+    text = [f"w{pick.randrange(10**6)}" for _ in range(words)]
+    found = []
+    for _ in range(copies):
+        copy = list(text)
+        for place in pick.sample(range(words), pick.randint(*edits)):
+            copy[place] = f"x{pick.randrange(10**6)}"
+        found.append(" ".join(copy))
+    return found
+
+
+def test_groups_of_near_copies_equal_brute_force(spark):
+    """Copies around the limit of similarity, some of which are linked only to
+    copies of copies; families that share a passage; and a chain of edits."""
+    texts = family(1, 60, (0, 12)) + family(2, 40, (3, 9))
+    texts += [f"{t} {texts[0][:400]}" for t in family(3, 25, (0, 8))]
+    for n in range(12):  # copies of an edited copy
+        texts.append(" ".join(w if k % 37 != n else f"y{n}" for k, w in enumerate(texts[5].split())))
+    pick, chain = random.Random(9), [f"c{n}" for n in range(150)]
+    for n in range(25):
+        chain[pick.randrange(150)] = f"d{n}"
+        texts.append(" ".join(chain))
+    rows = list(enumerate(texts))
+    sets = [(n, shingles(t)) for n, t in rows]
+    links = [(a, b) for a, s in sets for b, t in sets if a < b and 100 * len(s & t) >= 80 * len(s | t)]
+    expected = components([n for n, _ in rows], links)
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in shingle_join.near_duplicates(table).collect()}
+    assert found == {n: expected[n] for n, _ in rows}
+    assert 20 < len(set(found.values())) < 120
+
+
+def test_candidates_grow_with_the_group(spark, monkeypatch):
+    """Twice as many near copies give about twice as many pairs to compare."""
+    compared = []
+    verify = shingle_join._compared
+
+    def counting(pairs, sets):
+        compared.append(pairs.count())
+        return verify(pairs, sets)
+
+    monkeypatch.setattr(shingle_join, "_compared", counting)
+    counts = []
+    for copies in (300, 600):
+        compared.clear()
+        rows = list(enumerate(family(4, copies, (0, 9))))
+        shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).count()
+        counts.append(sum(compared))
+    assert counts[1] < 3 * counts[0] and counts[1] < 6000, counts
