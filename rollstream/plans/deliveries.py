@@ -27,6 +27,7 @@ from rollstream.functions.render import fixed_decimals, record_text, text_of, tu
 from rollstream.operators.rolling import running_count, running_sum
 from rollstream.operators.tokenize import tokenize_space
 from rollstream.plans.sensors import HIGH_THRESHOLD, READING_COLUMNS
+from rollstream.plans.streams import readings_stream
 from rollstream.plans.text_streams import lines_stream
 from rollstream.plans.words import word_count
 from rollstream.session import fresh_dir, local_path
@@ -35,10 +36,9 @@ from rollstream.sinks.dialects import SQLITE, Dialect
 from rollstream.sinks.files import Outbox, RecordFolder, write_text_files
 from rollstream.sinks.keyed import KeyedFolder, latest_in_batch
 from rollstream.sinks.services import hash_entries, index_documents, kafka_records
-from rollstream.sources.replay import replay_stream
 from rollstream.streaming.batches import BatchFold, fold_each_batch
 from rollstream.streaming.run import each_batch
-from rollstream.tables import stream_table, table_path
+from rollstream.tables import stream_table
 
 
 def token_order() -> Column:
@@ -46,12 +46,6 @@ def token_order() -> Column:
     return F.struct("line_id", "pos")
 
 
-def readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings in delivery order (the replay source), for order-dependent
-    roll-ups."""
-    return replay_stream(spark, table_path(data_dir, "readings"))
-
-
 def readings_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings through Spark's file source, for jobs whose result does not
     depend on delivery order: the vectorised Parquet reader, and
@@ -237,7 +231,7 @@ def kafka_encode_rollups(
         key = F.encode(F.col("sensor_id"), "UTF-8")
         topic.write_batch(kafka_records(rows, value, "rollups", key=key), batch_id)
 
-    each_batch(readings_stream(spark, data_dir), fold_each_batch(fold, emit), f"{base}/checkpoint")
+    each_batch(readings_stream(spark, data_dir, base), fold_each_batch(fold, emit), f"{base}/checkpoint")
     return topic.read(spark).select("key", "value")
 
 

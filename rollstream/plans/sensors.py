@@ -28,6 +28,7 @@ from rollstream.operators.rolling import (
     running_sum,
 )
 from rollstream.operators.routing import co_map, select_tagged, tag
+from rollstream.operators.table_functions import register_selection
 from rollstream.functions.render import tuple_text
 from rollstream.session import fresh_dir
 from rollstream.sinks.files import print_lines
@@ -355,3 +356,34 @@ def site_hourly_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.sum("hundredths") / 100 / F.sum("known")).alias("temp_avg"),
         )
     )
+
+
+def moved_by(step: float):
+    """A rule that keeps readings more than ``step`` degrees away from the last
+    one kept."""
+
+    def keep(last, reading) -> bool:
+        return last is None or abs(reading["temperature"] - last["temperature"]) > step
+
+    return keep
+
+
+def thin_readings_for_archive(spark: SparkSession, data_dir: str, step: float = 1.0) -> DataFrame:
+    """Readings that tell the course of each sensor's temperature to within
+    ``step`` degrees, chosen by a user's rule that SQL applies to the whole table.
+    Redelivered copies and readings without a temperature are left out.
+
+    The rule sees a sensor's readings one after the other, so they pass through one
+    task, which holds one reading at a time."""
+    columns = "reading_id long, sensor_id string, ts_ms long, temperature double"
+    register_selection(spark, "readings_that_moved", moved_by(step), columns)
+    return spark.sql(
+        """
+        WITH measured AS (
+            SELECT DISTINCT reading_id, sensor_id, ts_ms, temperature FROM {readings}
+            WHERE temperature IS NOT NULL AND NOT isnan(temperature)
+        )
+        SELECT * FROM readings_that_moved(TABLE(measured) PARTITION BY sensor_id ORDER BY reading_id)
+        """,
+        readings=readings(spark, data_dir),
+    )

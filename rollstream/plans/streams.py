@@ -43,8 +43,9 @@ from rollstream.tables import stream_table, table_path
 READING_COLUMNS = ["reading_id", "sensor_id", "ts_ms", "temperature"]
 
 
-def readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_stream(spark, table_path(data_dir, "readings"))
+def readings_stream(spark: SparkSession, data_dir: str, job_dir: str) -> DataFrame:
+    """Readings as they landed; the list of files taken is kept with the job."""
+    return replay_stream(spark, table_path(data_dir, "readings"), log=f"{job_dir}/files")
 
 
 def rollup_aggs() -> dict[str, RunningAgg]:
@@ -84,9 +85,10 @@ def fold_readings(
 
 def stream_sensor_rollup(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Every reading with its sensor's running roll-up, computed on a stream."""
+    job_dir = job_dir or fresh_dir(spark, "sensor-rollup")
     return fold_readings(
         spark,
-        readings_stream(spark, data_dir),
+        readings_stream(spark, data_dir, job_dir),
         rollup_aggs(),
         ["reading_id", "sensor_id", "ts_ms", "temp_sum", "cnt"],
         "sensor-rollup",
@@ -96,9 +98,10 @@ def stream_sensor_rollup(spark: SparkSession, data_dir: str, job_dir: str | None
 
 def stream_rolling_min_max(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Every reading with its sensor's running minimum and maximum."""
+    job_dir = job_dir or fresh_dir(spark, "min-max")
     return fold_readings(
         spark,
-        readings_stream(spark, data_dir),
+        readings_stream(spark, data_dir, job_dir),
         min_max_aggs(),
         ["reading_id", "sensor_id", "first_ts_ms", "temp_min", "temp_max"],
         "min-max",
@@ -116,12 +119,14 @@ def rollup_stream(readings: DataFrame) -> DataFrame:
 
 def replayed_readings(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """All stored readings, delivered through the replay source."""
-    return drain_to_table(spark, readings_stream(spark, data_dir), "replay", job_dir)
+    job_dir = job_dir or fresh_dir(spark, "replay")
+    return drain_to_table(spark, readings_stream(spark, data_dir, job_dir), "replay", job_dir)
 
 
 def printed_readings(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Replayed readings printed as ``SensorReading(id,ts,temperature)``."""
-    lines = readings_stream(spark, data_dir).select(
+    job_dir = job_dir or fresh_dir(spark, "printed")
+    lines = readings_stream(spark, data_dir, job_dir).select(
         "reading_id", record_text("SensorReading", *READING_COLUMNS[1:]).alias("line")
     )
     return drain_to_table(spark, lines, "printed", job_dir)

@@ -3,32 +3,33 @@
 Registered under the name ``readings_replay``.  It exposes a folder (or
 file) of Parquet readings as a stream.  A micro-batch takes every row of the
 files that landed since the last one, whatever ids they hold, so a copy that is
-delivered again much later is read like any other row.  The id range of the
-new files is cut into sub-ranges of about ``rows_per_partition`` rows (from
-the Parquet footers' row-group statistics, read on the driver) and the
-sub-ranges are read in parallel on executors with predicate pushdown, so no
-rows pass through the driver.  Restarts resume after the last committed
-offset from the query's checkpoint.
+delivered again much later is read like any other row.  Rows are dealt to tasks
+by their position in the files, so tasks have equally many, and no rows pass
+through the driver.
 
-An offset names every file taken, so what counts is whether a file was read,
-not its age: one that lands long after it was last modified is read like any
-other.  The names are packed, as the checkpoint keeps many offsets.
+Which files were taken stands in a log beside the job: one entry for each batch of
+files that landed.  An offset is a position in that log, a single number however
+long the stream runs.  What counts is whether a file is in the log, not its age:
+one that lands long after it was last modified is read like any other.  Restarts
+go on after the last committed offset.
 
 The same class serves batch reads (``spark.read.format(...)``).
 
-Options: ``path`` (required), ``order_column`` (default ``reading_id``),
-``rows_per_partition`` (default 1,000,000).
+Options: ``path`` (required), ``log`` (the folder of the log; streams only),
+``rows_per_partition`` (default 1,000,000), ``rows_per_batch`` (an entry of the
+log takes no further files once it has so many rows, and a micro-batch takes one
+entry; by default it takes all that has landed).
 """
 
 from __future__ import annotations
 
-import base64
-import math
-import zlib
+import json
+import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 
-import pyarrow.compute as pc
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql.datasource import (
@@ -38,22 +39,18 @@ from pyspark.sql.datasource import (
     InputPartition,
 )
 
-from rollstream.session import filesystem_of
+from rollstream.session import filesystem_of, shared_root
 
 SOURCE_NAME = "readings_replay"
 FOOTERS_AT_ONCE = 32
 READING_SCHEMA = "reading_id bigint, sensor_id string, ts_ms bigint, temperature double"
 
 
-class IdRange(InputPartition):
-    """Rows with ``lo < order_column <= hi``, in the listed files (those whose
-    row-group statistics overlap the range), so a task opens only those."""
+class Rows(InputPartition):
+    """Parts of files: ``(file, row group, first row, end)``."""
 
-    def __init__(self, lo: int, hi: int, files: list[str] | None = None, root: str = ""):
-        self.lo = lo
-        self.hi = hi
-        self.files = files or []
-        self.root = root
+    def __init__(self, parts: list[tuple[str, int, int, int]]):
+        self.parts = parts
 
 
 def _landed(path: str) -> list:
@@ -70,103 +67,140 @@ def _landed(path: str) -> list:
     ]
 
 
-def _packed(names: list[str]) -> str:
-    return base64.b64encode(zlib.compress("\0".join(sorted(names)).encode())).decode()
-
-
-def _unpacked(names: str) -> set[str]:
-    return set(zlib.decompress(base64.b64decode(names)).decode().split("\0")) - {""}
-
-
-def _row_group_stats(path: str, files: list[str], column: str) -> list[tuple[int, int, int, str]]:
-    """(min, max, rows, file) of ``column`` for every row group of ``files``,
-    from the footers, many of them at a time."""
+def _row_groups(path: str, files: list[str]) -> list[tuple[str, int, int]]:
+    """``(file, row group, rows)`` from the footers, many of them at a time."""
     filesystem = filesystem_of(path)[0]
 
-    def read(name: str) -> list[tuple[int, int, int, str]]:
-        found = []
+    def read(name: str) -> list[tuple[str, int, int]]:
         with pq.ParquetFile(name, filesystem=filesystem) as file:
-            at = file.metadata.schema.names.index(column)
-            for g in range(file.metadata.num_row_groups):
-                group = file.metadata.row_group(g)
-                known = group.column(at).statistics
-                if group.num_rows and known is not None and known.has_min_max:
-                    found.append((int(known.min), int(known.max), group.num_rows, name))
-                elif group.num_rows:  # written without statistics: read the column
-                    span = pc.min_max(file.read_row_group(g, columns=[column])[column]).as_py()
-                    if span["min"] is not None:
-                        found.append((int(span["min"]), int(span["max"]), group.num_rows, name))
-        return found
+            return [(name, g, file.metadata.row_group(g).num_rows) for g in range(file.metadata.num_row_groups)]
 
     with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-        return [stats for found in pool.map(read, files) for stats in found]
-
-
-def _plan_ranges(stats, rows_per_partition: int, root: str) -> list[IdRange]:
-    """Cut the ids of ``stats`` into equal-width ranges holding about
-    ``rows_per_partition`` rows each, estimated from row-group statistics."""
-    if not stats:
-        return []
-    lo, hi = min(s[0] for s in stats) - 1, max(s[1] for s in stats)
-    rows = sum(s[2] for s in stats)
-    parts = max(1, math.ceil(rows / rows_per_partition))
-    width = math.ceil((hi - lo) / parts)
-    out, at = [], lo
-    while at < hi:
-        end = min(hi, at + width)
-        files = sorted({f for mn, mx, _, f in stats if mx > at and mn <= end})
-        if files:
-            out.append(IdRange(at, end, files, root))
-        at += width
-    return out
-
-
-def _read_range(column: str, names: list[str], part: IdRange) -> Iterator:
-    import pyarrow.dataset as ds
-
-    if not part.files:
-        return
-    flt = (ds.field(column) > part.lo) & (ds.field(column) <= part.hi)
-    files = ds.dataset(part.files, format="parquet", filesystem=filesystem_of(part.root)[0])
-    for batch in files.to_batches(columns=names, filter=flt):
-        if batch.num_rows:
-            yield batch
+        return [group for found in pool.map(read, files) for group in found]
+
+
+def _deal(groups: list[tuple[str, int, int]], rows_per_partition: int) -> list[Rows]:
+    """Cut consecutive rows into partitions of ``rows_per_partition`` rows."""
+    dealt, free = [], 0
+    for file, group, rows in groups:
+        at = 0
+        while at < rows:
+            if not free:
+                dealt.append(Rows([]))
+                free = rows_per_partition
+            end = min(rows, at + free)
+            dealt[-1].parts.append((file, group, at, end))
+            free -= end - at
+            at = end
+    return dealt
+
+
+def _read_rows(path: str, names: list[str], partition: Rows) -> Iterator[pa.RecordBatch]:
+    filesystem = filesystem_of(path)[0]
+    for name, group, first, end in partition.parts:
+        with pq.ParquetFile(name, filesystem=filesystem) as file:
+            at = 0
+            for batch in file.iter_batches(row_groups=[group], columns=names):
+                wanted = batch.slice(max(0, first - at), max(0, min(end, at + len(batch)) - max(first, at)))
+                at += len(batch)
+                if len(wanted):
+                    yield wanted.select(names)
+                if at >= end:
+                    break
+
+
+class FileLog:
+    """Numbered entries, each a list of files with their row groups."""
+
+    def __init__(self, folder: str):
+        self.fs, self.folder = filesystem_of(folder)
+        self.fs.create_dir(self.folder, recursive=True)
+        found = self.fs.get_file_info(fs.FileSelector(self.folder))
+        self.size = sum(f.base_name.endswith(".json") for f in found)
+        self.taken = {group[0] for n in range(self.size) for group in self.entry(n)}
+
+    def entry(self, number: int) -> list[tuple[str, int, int]]:
+        with self.fs.open_input_stream(f"{self.folder}/{number:012d}.json") as file:
+            return [tuple(group) for group in json.loads(file.read())]
+
+    def append(self, groups: list[tuple[str, int, int]]) -> None:
+        """The entry appears whole, by a rename."""
+        unfinished = f"{self.folder}/.{uuid.uuid4().hex}"
+        with self.fs.open_output_stream(unfinished) as file:
+            file.write(json.dumps(groups).encode())
+        self.fs.move(unfinished, f"{self.folder}/{self.size:012d}.json")
+        self.size += 1
+        self.taken |= {group[0] for group in groups}
+
+
+    def reached(self) -> int:
+        """How many entries micro-batches have been planned with."""
+        path = f"{self.folder}/position"
+        if self.fs.get_file_info(path).type == fs.FileType.NotFound:
+            return 0
+        with self.fs.open_input_stream(path) as file:
+            return int(file.read())
+
+    def reach(self, entries: int) -> None:
+        with self.fs.open_output_stream(f"{self.folder}/position") as file:
+            file.write(str(entries).encode())
 
 
 class ReplayBatchReader(DataSourceReader):
     def __init__(self, options, names):
         self.path = options["path"]
-        self.column = options.get("order_column", "reading_id")
         self.rows = int(options.get("rows_per_partition", 1_000_000))
         self.names = names
 
     def partitions(self):
-        stats = _row_group_stats(self.path, [f.path for f in _landed(self.path)], self.column)
-        return _plan_ranges(stats, self.rows, self.path) or [IdRange(0, 0)]
+        return _deal(_row_groups(self.path, [f.path for f in _landed(self.path)]), self.rows) or [Rows([])]
 
     def read(self, partition):
-        return _read_range(self.column, self.names, partition)
+        return _read_rows(self.path, self.names, partition)
 
 
 class ReplayStreamReader(DataSourceStreamReader):
     def __init__(self, options, names):
         self.path = options["path"]
-        self.column = options.get("order_column", "reading_id")
         self.rows = int(options.get("rows_per_partition", 1_000_000))
+        self.most = int(options.get("rows_per_batch", 0))
         self.names = names
+        self.log_path = options["log"]
+        self.log = None
+
+    def _take(self) -> None:
+        """Enter the files that have landed since the last look, oldest first."""
+        self.log = self.log or FileLog(self.log_path)
+        new = [f for f in _landed(self.path) if f.path not in self.log.taken]
+        new.sort(key=lambda f: (f.mtime_ns, f.path))
+        entry, rows, last = [], 0, None
+        for group in _row_groups(self.path, [f.path for f in new]):
+            if self.most and rows >= self.most and group[0] != last:
+                self.log.append(entry)
+                entry, rows = [], 0
+            entry.append(group)
+            rows, last = rows + group[2], group[0]
+        if entry:
+            self.log.append(entry)
 
     def initialOffset(self):
-        return {"taken": _packed([])}
+        return {"entry": 0}
 
     def latestOffset(self):
-        return {"taken": _packed([f.path for f in _landed(self.path)])}
+        self._take()
+        if not self.most:
+            return {"entry": self.log.size}
+        return {"entry": min(self.log.reached() + 1, self.log.size)}
 
     def partitions(self, start, end):
-        new = sorted(_unpacked(end["taken"]) - _unpacked(start["taken"]))
-        return _plan_ranges(_row_group_stats(self.path, new, self.column), self.rows, self.path)
+        self.log = self.log or FileLog(self.log_path)
+        if self.most:
+            self.log.reach(end["entry"])
+        groups = [group for n in range(start["entry"], end["entry"]) for group in self.log.entry(n)]
+        return _deal(groups, self.rows)
 
     def read(self, partition):
-        return _read_range(self.column, self.names, partition)
+        return _read_rows(self.path, self.names, partition)
 
     def commit(self, end):
         pass
@@ -198,23 +232,20 @@ def register(spark) -> str:
     return SOURCE_NAME
 
 
-def replay_stream(spark, path: str, rows_per_partition: int = 1_000_000):
-    """Readings under ``path`` as a stream in delivery order."""
+def replay_stream(
+    spark, path: str, rows_per_partition: int = 1_000_000, log: str | None = None, rows_per_batch: int = 0
+):
+    """Readings under ``path`` as a stream in the order in which they landed.
+
+    Without a ``log`` folder, the log lies in the shared folder under a name that
+    follows from ``path``; jobs that run at the same time need one each."""
     register(spark)
-    return (
-        spark.readStream.format(SOURCE_NAME)
-        .option("path", path)
-        .option("rows_per_partition", str(rows_per_partition))
-        .load()
-    )
+    log = log or f"{shared_root(spark)}/rollstream/replay-logs/{sha256(path.encode()).hexdigest()[:16]}"
+    reader = spark.readStream.format(SOURCE_NAME).option("path", path).option("log", log)
+    return reader.option("rows_per_partition", rows_per_partition).option("rows_per_batch", rows_per_batch).load()
 
 
 def replay_table(spark, path: str, rows_per_partition: int = 1_000_000):
-    """The same readings as a batch DataFrame, read in parallel id ranges."""
+    """The same readings as a batch DataFrame, read in parallel."""
     register(spark)
-    return (
-        spark.read.format(SOURCE_NAME)
-        .option("path", path)
-        .option("rows_per_partition", str(rows_per_partition))
-        .load()
-    )
+    return spark.read.format(SOURCE_NAME).option("path", path).option("rows_per_partition", rows_per_partition).load()
