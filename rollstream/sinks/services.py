@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollstream.sinks.keyed import latest_in_batch
+from rollstream.sources import kafka
 
 
 # -- hash (Redis HSET) -------------------------------------------------------
@@ -138,7 +139,7 @@ class KafkaTopic:
         self.topic = topic
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        writer = df.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        writer = df.write.format(kafka.KAFKA_FORMAT).mode("append").option("kafka.bootstrap.servers", self.servers)
         if self.topic:
             writer = writer.option("topic", self.topic)
         writer.save()
