@@ -27,6 +27,8 @@ from rollstream.tables import read_table
 
 #: Texts per label that the model learns from, at most.
 SAMPLE_TEXTS = 3000
+SAMPLE_CHARACTERS = 1 << 25
+LONGEST_TEXT = 1 << 18
 LANDMARKS = 200
 #: Weight that each skipped letter of a triple costs, and the most skipped.
 DECAY, MOST_SKIPPED = 0.6, 3
@@ -232,17 +234,19 @@ def fit(toxic: list[str], clean: list[str], landmarks: int = LANDMARKS) -> Model
 
 
 def fit_table(labelled: DataFrame, text: str = "text", label: str = "toxic", most: int = SAMPLE_TEXTS) -> Model:
-    """Learn from a table, of at most about ``most`` rows for each label,
-    chosen by a hash of their text.  Other labels than 0 and 1 are left out."""
+    """Learn from a table, of at most about ``most`` different texts for each
+    label and ``SAMPLE_CHARACTERS`` in all of them, chosen by a hash of their text.
+    Longer texts than ``LONGEST_TEXT`` teach nothing, and copies teach once.  Other
+    labels than 0 and 1 are left out."""
     small_batches(labelled.sparkSession)
-    known = labelled.where(F.col(label).isin(0, 1) & (F.length(text) > 0))
-    counts = {r[label]: r["count"] for r in known.groupBy(label).count().collect()}
-    dice = F.pmod(F.xxhash64(text), F.lit(1_000_000)) / 1_000_000
+    known = labelled.where(F.col(label).isin(0, 1) & F.length(text).between(1, LONGEST_TEXT))
+    known = known.select(F.col(label).alias("label"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
+    different = known.groupBy("label", "hash").agg(F.max(F.length("text")).alias("n"))
+    sizes = different.groupBy("label").agg(F.count("*").alias("texts"), F.sum("n").alias("characters"))
+    rates = {r["label"]: min(1.0, most / r["texts"], SAMPLE_CHARACTERS / r["characters"]) for r in sizes.collect()}
+    dice = F.pmod("hash", F.lit(1_000_000)) / 1_000_000
     texts = {
-        value: [
-            r[text]
-            for r in known.where((F.col(label) == value) & (dice < most / counts.get(value, most))).select(text).collect()
-        ]
+        value: [r["text"] for r in known.where((F.col("label") == value) & (dice < rates.get(value, 0.0))).select("text").distinct().collect()]
         for value in (1, 0)
     }
     return fit(texts[1], texts[0])

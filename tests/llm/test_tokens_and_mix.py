@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from pyspark.sql import functions as F
+
 from rollstream.llm import mixing, packing, token_counts
 from rollstream.llm.tokens import default_tokenizer, encoder
 
@@ -63,10 +65,26 @@ def test_longest_prefix_within_a_budget(spark, tokenizer):
         exact = [len(ids(tokenizer, text[:n])) for n in range(len(text) + 1)]
         for budget in range(12):
             assert counts.fitting(text, budget) == max(n for n, c in enumerate(exact) if c <= budget)
+        ends, table = counts.table(text)
+        assert ends[-1] == len(text) and table[-1] == exact[-1]
+        if counts.encoder.usual(text):
+            assert table == [exact[end] for end in ends]
     cut = token_counts.cut_to_budget(spark.createDataFrame([("a b c",), (None,)], "text string"), 2)
     assert [r.text for r in cut.collect()] == ["a b", None]
 
 
+def test_stored_tables_answer_every_budget(odd_docs, odd_rows, tokenizer):
+    """Cuts come from the stored table, whatever white space a text begins with."""
+    docs = odd_docs.unionByName(odd_docs.withColumn("text", F.concat(F.lit(" \n a\nb"), "text")))
+    stored = docs.withColumn("prefixes", token_counts.prefix_table("text"))
+    for budget in (0, 3, 40):
+        for before, after in zip(docs.collect(), token_counts.cut_to_budget(stored, budget, prefixes="prefixes").collect()):
+            if before["text"] is None:
+                assert after["text"] is None
+            else:
+                assert before["text"].startswith(after["text"]) and len(ids(tokenizer, after["text"])) <= budget
+
+
 def test_targets_stop_at_three_epochs(spark):
     sized = spark.createDataFrame(
         [(n, s, 10 + n % 7) for s, many in (("a", 400), ("b", 300), ("c", 5), (None, 300)) for n in range(many)],
