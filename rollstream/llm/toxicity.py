@@ -233,20 +233,30 @@ def fit(toxic: list[str], clean: list[str], landmarks: int = LANDMARKS) -> Model
     return Model(chosen, curve[0] * (root @ found[:-1]), float(curve[0] * found[-1] + curve[1]))
 
 
+def teaching(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with what the choice of a sample needs, ``text_hash`` and
+    ``text_length``.  Add it before labels are joined on: then no text moves but
+    those of the sample."""
+    return docs.withColumns({"text_hash": F.xxhash64(text), "text_length": F.length(text)})
+
+
 def fit_table(labelled: DataFrame, text: str = "text", label: str = "toxic", most: int = SAMPLE_TEXTS) -> Model:
     """Learn from a table, of at most about ``most`` different texts for each
     label and ``SAMPLE_CHARACTERS`` in all of them, chosen by a hash of their text.
     Longer texts than ``LONGEST_TEXT`` teach nothing, and copies teach once.  Other
     labels than 0 and 1 are left out."""
     small_batches(labelled.sparkSession)
-    known = labelled.where(F.col(label).isin(0, 1) & F.length(text).between(1, LONGEST_TEXT))
-    known = known.select(F.col(label).alias("label"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
-    different = known.groupBy("label", "hash").agg(F.max(F.length("text")).alias("n"))
-    sizes = different.groupBy("label").agg(F.count("*").alias("texts"), F.sum("n").alias("characters"))
-    rates = {r["label"]: min(1.0, most / r["texts"], SAMPLE_CHARACTERS / r["characters"]) for r in sizes.collect()}
-    dice = F.pmod("hash", F.lit(1_000_000)) / 1_000_000
+    if "text_hash" not in labelled.columns:
+        labelled = teaching(labelled, text)
+    known = labelled.where(F.col(label).isin(0, 1) & F.col("text_length").between(1, LONGEST_TEXT))
+    different = known.groupBy(label, "text_hash").agg(F.max("text_length").alias("n"))
+    sizes = different.groupBy(label).agg(F.count("*").alias("texts"), F.sum("n").alias("characters"))
+    rates = {r[label]: min(1.0, most / r["texts"], SAMPLE_CHARACTERS / r["characters"]) for r in sizes.collect()}
+    dice = F.pmod("text_hash", F.lit(1_000_000)) / 1_000_000
     texts = {
-        value: [r["text"] for r in known.where((F.col("label") == value) & (dice < rates.get(value, 0.0))).select("text").distinct().collect()]
+        value: [
+            r[text] for r in known.where((F.col(label) == value) & (dice < rates.get(value, 0.0))).select(text).distinct().collect()
+        ]
         for value in (1, 0)
     }
     return fit(texts[1], texts[0])
@@ -281,6 +291,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled ones.  A document counts as toxic from a score of 0.3 on."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = fit_table(docs.where(~held_out()).join(labels, "doc_id").select("text", "toxic"))
+    model = fit_table(teaching(docs.where(~held_out())).join(labels, "doc_id"))
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
