@@ -42,3 +42,8 @@ SELECT sid AS sensor_id,
        CAST(sum(CAST(temp AS DECIMAL(18,6))) AS DOUBLE) AS temp_sum,
        count(*) AS cnt
 FROM parsed WHERE valid GROUP BY sid"""
+
+TOTALS_IN_FOUR_SERVICES_SQL = f"""
+SELECT target, sensor_id, last_ts_ms, temp_sum, cnt FROM ({RECORD_TOTALS_SQL.strip().rstrip(";")}) totals
+CROSS JOIN (VALUES ('topic'), ('hash'), ('index'), ('table')) services(target)
+"""

@@ -151,3 +151,14 @@ SELECT s.site, r.hour, count(*) AS readings, count(t) AS temp_cnt,
 FROM r LEFT JOIN sensors s ON s.sensor_id = r.id GROUP BY s.site, r.hour"""
 
 GATEWAY_ROLLUP_SQL = SENSOR_ROLLUP_SQL.replace("FROM readings", "FROM gateway_readings")
+
+TEMPERATURE_JUMPS_SQL = """
+WITH measured AS (
+    SELECT DISTINCT reading_id, sensor_id, ts_ms, temperature FROM readings
+    WHERE temperature IS NOT NULL AND NOT isnan(temperature)
+), following AS (
+    SELECT *, lag(temperature) OVER (PARTITION BY sensor_id ORDER BY reading_id) AS previous_temperature FROM measured
+)
+SELECT reading_id, sensor_id, ts_ms, previous_temperature, temperature FROM following
+WHERE abs(temperature - previous_temperature) > 5
+"""
