@@ -7,8 +7,12 @@ with the same smallest gram form a run, runs meet by that gram, and those that
 meet no other are done.  Runs with equal text are settled by their hash alone.
 Only one copy of each different text of a gram is sorted, suffix by suffix.
 
-Suffixes are compared by polynomial prefix hashes, which give the hash of any
-stretch in one step, and equal ones are verified byte by byte.
+Suffixes are sorted as text.  Polynomial prefix hashes give the hash of any
+stretch in one step, so a binary search over lengths finds how far two suffixes
+agree, and the byte after that orders them.  A mergesort needs a logarithmic
+number of such comparisons for each suffix.  Where a gram has too many texts for
+one task, its suffixes meet by hash.  Either way, all that are found equal are
+verified byte by byte.
 """
 
 from __future__ import annotations
@@ -30,12 +34,14 @@ LENGTH = 400
 GRAM = 128
 SPAN = LENGTH - GRAM + 1
 #: Text that one task sorts, and different texts of one gram that go to one
-#: task.  Where there are more, their suffixes meet by hash instead.
+#: task.  Where there are more, their suffixes are spread over tasks by hash.
 TASK_BYTES = 4 << 20
 MOST_TEXTS = 2000
 
 BASE = 0x9E3779B97F4A7C15 | 1
 PLACE_BITS = np.uint64(21)
+#: Suffixes compared at a time, which bounds the arrays that this takes.
+COMPARED = 1 << 18
 VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -57,6 +63,18 @@ class PrefixHashes:
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mixed((self.sums[end] - self.sums[start]) * self.inverses[start])
 
+    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many of their first LENGTH bytes the suffixes at pairs of places
+        share: a binary search, as stretches agree up to there and not beyond."""
+        shared = np.zeros(len(a), dtype=np.int64)
+        for bit in range(LENGTH.bit_length() - 1, -1, -1):
+            more = shared + (1 << bit)
+            able = np.flatnonzero(more <= LENGTH)
+            x, y, end = a[able], b[able], more[able]
+            same = (self.sums[x + end] - self.sums[x]) * self.inverses[x] == (self.sums[y + end] - self.sums[y]) * self.inverses[y]
+            shared[able[same]] = end[same]
+        return shared
+
     def all(self, length: int) -> np.ndarray:
         """The hash of every stretch of one length."""
         count = len(self.sums) - length
@@ -147,14 +165,69 @@ def _equal(data: np.ndarray, here: np.ndarray, there: np.ndarray) -> np.ndarray:
     return equal
 
 
+def _before(hashes: PrefixHashes, data: np.ndarray, a: np.ndarray, b: np.ndarray, ties: np.ndarray) -> np.ndarray:
+    """Whether suffix ``a`` comes before suffix ``b``; ``ties`` where they are equal."""
+    found = np.empty(len(a), dtype=bool)
+    for n in range(0, len(a), COMPARED):
+        part = slice(n, n + COMPARED)
+        x, y = a[part], b[part]
+        shared = hashes.common(x, y)
+        last = np.minimum(shared, LENGTH - 1)
+        found[part] = np.where(shared == LENGTH, ties[part], data[x + last] < data[y + last])
+    return found
+
+
+def _mergesort(hashes: PrefixHashes, data: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The order of suffixes by their first LENGTH bytes.
+
+    The first 16 bytes are sorted as numbers.  Suffixes that agree so far form a
+    segment, in which sorted runs of 1, 2, 4, ... are merged: each suffix goes
+    behind all those of the other run that precede it, found by binary search.
+    """
+    words = np.ndarray(len(data) - 7, dtype=">u8", buffer=np.ascontiguousarray(data), strides=(1,))
+    first, second = words[place].astype(np.uint64), words[place + 8].astype(np.uint64)
+    order = np.lexsort((second, first))
+    first, second = first[order], second[order]
+    new = np.concatenate([[True], (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
+    starts = np.flatnonzero(new)
+    sizes = np.diff(starts, append=len(order))
+    width = 1
+    while width < sizes.max(initial=0):
+        left = sizes > width
+        starts, sizes = starts[left], sizes[left]
+        within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        base, size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
+        pair = within // (2 * width) * (2 * width)
+        is_left = within - pair < width
+        # The other run of the pair, which may be short or missing.
+        low = np.where(is_left, np.minimum(pair + width, size), pair)
+        high = np.where(is_left, np.minimum(pair + 2 * width, size), pair + width)
+        other = low.copy()
+        mine = place[order[base + within]]
+        while len(open := np.flatnonzero(other < high)):
+            middle = (other[open] + high[open]) // 2
+            theirs = place[order[base[open] + middle]]
+            # Of equal suffixes, those of the left run come first.
+            behind = _before(hashes, data, theirs, mine[open], ~is_left[open])
+            other[open[behind]] = middle[behind] + 1
+            high[open[~behind]] = middle[~behind]
+        own = np.where(is_left, within, within - width)
+        merged = order.copy()
+        merged[base + own + other - low] = order[base + within]
+        order = merged
+        width *= 2
+    return order
+
+
 def _sort_suffixes(texts: pa.Table) -> pa.Table:
     """Stretches of suffixes that have an equal one: ``gram, hull, low, high``."""
-    from rollstream.llm.repeats import LENGTH, PrefixHashes, _equal, _suffixes
+    from rollstream.llm.repeats import LENGTH, PrefixHashes, _equal, _mergesort, _suffixes
 
     data, owner, within, place = _suffixes(texts)
-    keys = PrefixHashes(data).of(place, place + LENGTH)
-    order = np.argsort(keys, kind="stable")  # merges sorted stretches
-    same = keys[order][1:] == keys[order][:-1]
+    hashes = PrefixHashes(data)
+    order = _mergesort(hashes, data, place)
+    keys = hashes.of(place, place + LENGTH)[order]
+    same = keys[1:] == keys[:-1]
     group = np.concatenate([[0], np.cumsum(~same)])
     head = np.concatenate([[True], ~same])
     partner = np.empty(len(order), dtype=np.int64)
@@ -188,6 +261,31 @@ def _hash_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
+def _met_by_hash(pieces: DataFrame) -> DataFrame:
+    """Suffixes that have an equal one, as ``_sort_suffixes`` gives them, for
+    grams with any number of texts.
+
+    Suffixes with one hash meet the first of them.  A text meets few others in
+    this way, each with a list of at most SPAN suffixes, and there the bytes are
+    compared."""
+    hashed = stage(pieces.mapInArrow(_hash_suffixes, "key long, gram long, hull long, low long"), "suffix-hashes")
+    first = hashed.groupBy("gram", "key").agg(F.min(F.struct("hull", "low")).alias("first"), F.count(F.lit(1)).alias("n"))
+    shift = (F.col("first.low") - F.col("low")).alias("shift")
+    met = (
+        hashed.join(first.where("n > 1"), ["gram", "key"])
+        .where(F.struct("hull", "low") != F.col("first"))
+        .groupBy("gram", "hull", F.col("first.hull").alias("hull_b"), shift)
+        .agg(F.collect_list("low").alias("lows"))
+    )
+    others = pieces.select("gram", F.col("hull").alias("hull_b"), F.col("text").alias("text_b"))
+    pairs = met.join(pieces.select("gram", "hull", "text"), ["gram", "hull"]).join(others, ["gram", "hull_b"])
+    here, there = (f"substring({text}, int({low}) + 1, {LENGTH})" for text, low in (("text", "x"), ("text_b", "x + shift")))
+    equal = pairs.withColumn("low", F.explode(F.expr(f"filter(lows, x -> {here} = {there})")))
+    both = F.array(F.struct("hull", "low"), F.struct(F.col("hull_b").alias("hull"), (F.col("low") + F.col("shift")).alias("low")))
+    found = equal.select("gram", F.explode(both).alias("s")).select("gram", "s.hull", "s.low").distinct()
+    return found.withColumn("high", F.col("low") + 1)
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``(doc, spans)`` for rows of ``doc`` and ``text``: the stretches of
     bytes that repeated strings cover, unsorted and overlapping."""
@@ -208,11 +306,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     marks = "gram long, hull long, low long, high long"
     few, many = (pieces.where(F.col("texts") <= MOST_TEXTS), pieces.where(F.col("texts") > MOST_TEXTS))
     sorted_few = few.groupBy(F.pmod("gram", F.lit(tasks)).alias("task")).applyInArrow(_sort_suffixes, marks)
-    hashed = stage(many.mapInArrow(_hash_suffixes, "key long, gram long, hull long, low long"), "suffix-hashes")
-    again = hashed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    met = hashed.join(again, "key").select("gram", "hull", "low", (F.col("low") + 1).alias("high"))
     whole = kinds.where("copies > 1").select("gram", "hull", F.lit(0).cast("long").alias("low"), F.col("suffixes").alias("high"))
-    found = runs.join(whole.union(sorted_few).union(met), ["gram", "hull"])
+    found = runs.join(whole.union(sorted_few).union(_met_by_hash(many)), ["gram", "hull"])
     span = F.struct((F.col("start") + F.col("low")).alias("a"), (F.col("start") + F.col("high") + LENGTH - 1).alias("b"))
     return found.groupBy("doc").agg(F.collect_set(span).alias("spans"))
 

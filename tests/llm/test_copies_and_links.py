@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rollstream.llm import exact_copies, repeats, shingle_join, vector_links
@@ -66,6 +67,34 @@ def test_repeated_passages(odd_docs, odd_rows, monkeypatch, most_texts):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == want
 
 
+def test_suffixes_are_sorted_as_text():
+    pick = random.Random(5)
+    passage = bytes(pick.choices(b"ab", k=900))
+    texts = [passage[n : n + 450 + n] for n in range(0, 300, 7)] + [b"a" * 700, b"\xff" * 410, passage, passage]
+    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    ends = np.cumsum([len(t) for t in texts])
+    place = np.concatenate([np.arange(end - len(t), end - repeats.LENGTH + 1) for t, end in zip(texts, ends)])
+    order = repeats._mergesort(repeats.PrefixHashes(data), data, place)
+    suffixes = [data[n : n + repeats.LENGTH].tobytes() for n in place]
+    assert sorted(order.tolist()) == list(range(len(place)))
+    assert [suffixes[n] for n in order] == sorted(suffixes)
+
+
+def one_hash_for_all(batches):
+    """Suffixes whose hashes all collide."""
+    for batch in repeats._hash_suffixes(batches):
+        yield batch.set_column(0, "key", pa.array(np.zeros(len(batch), dtype=np.int64)))
+
+
+def test_suffixes_that_only_share_a_hash_stay(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_hash_suffixes", one_hash_for_all)
+    one, two = (sentence(n, 90).encode()[:400] for n in (71, 72))
+    pieces = spark.createDataFrame([(1, 1, one), (1, 2, two)], "gram long, hull long, text binary")
+    assert {tuple(r) for r in repeats._met_by_hash(pieces).collect()} == set()
+    pieces = spark.createDataFrame([(1, 1, two), (1, 2, one), (1, 3, two)], "gram long, hull long, text binary")
+    assert {tuple(r) for r in repeats._met_by_hash(pieces).collect()} == {(1, 1, 0, 1), (1, 3, 0, 1)}
+
+
 def shingles(text):
     lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lower)
