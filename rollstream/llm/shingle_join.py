@@ -32,8 +32,11 @@ from rollstream.llm.components import connected_components
 from rollstream.llm.staging import small_batches, stage
 from rollstream.tables import read_table
 
-#: Counters for the frequencies of shingles: 8 MB for any size of input.
-COUNTERS = 1 << 20
+#: Counters for the frequencies of shingles, one for BYTES_COUNTED of text.  With
+#: more text than the greatest number covers (4 bytes a counter on each worker),
+#: rarer shingles count as frequent later, which costs candidates, not links.
+FEWEST_COUNTERS, MOST_COUNTERS = 1 << 20, 1 << 22
+BYTES_COUNTED = 128
 SLICE = 1 << 12
 #: Most shared prefix shingles that a pair may be held to.
 MOST_MATCHES = 4
@@ -43,34 +46,44 @@ UNNAMED = 1 << 62
 PREFIXES = "id long, n long, low long, high long, matches int, shingles array<long>, levels array<int>"
 
 
-def _slot(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(44)).astype(np.int64)
+def _slot(hashes: np.ndarray, counters: int) -> np.ndarray:
+    """The counter of each hash; their number is a power of two."""
+    return (hashes >> np.uint64(65 - counters.bit_length())).astype(np.int64)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from rollstream.llm.shingles import shingle_sets
+def _count(counters: int):
+    """Occurrences for each counter, in slices of 4-byte numbers."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from rollstream.llm.shingles import shingle_sets
+
+        counts = np.zeros(counters, dtype=np.uint32)
+        for batch in batches:
+            for _, _, hashes in shingle_sets(batch["text"]):
+                counts += np.bincount(_slot(hashes, counters), minlength=counters).astype(np.uint32)
+        for part in np.flatnonzero(counts.reshape(-1, SLICE).any(axis=1)).tolist():
+            yield pa.RecordBatch.from_pydict({"part": [part], "counts": [counts[part * SLICE : (part + 1) * SLICE].tobytes()]})
 
-    counts = np.zeros(COUNTERS, dtype=np.int64)
-    for batch in batches:
-        for _, _, hashes in shingle_sets(batch["text"]):
-            counts += np.bincount(_slot(hashes), minlength=COUNTERS)
-    for part in np.flatnonzero(counts.reshape(-1, SLICE).any(axis=1)).tolist():
-        yield pa.RecordBatch.from_pydict({"part": [part], "counts": [counts[part * SLICE : (part + 1) * SLICE]]})
+    return count
 
 
 def _add(parts: pa.Table) -> pa.Table:
-    total = np.sum([row.values.to_numpy() for row in parts["counts"]], axis=0)
-    return pa.table({"part": parts["part"][:1], "counts": [total]})
+    total = np.zeros(SLICE, dtype=np.float64)
+    for counts in parts["counts"]:
+        total += np.frombuffer(counts.as_buffer(), dtype=np.uint32)
+    return pa.table({"part": parts["part"][:1], "counts": [total.astype(np.float32).tobytes()]})
 
 
 def frequencies(docs: DataFrame) -> np.ndarray:
     """For every counter, how many more documents than usual hold a shingle
     that it counts; 0 where that may be chance."""
-    schema = "part long, counts array<long>"
-    rows = docs.select("text").mapInArrow(_count, schema).groupBy("part").applyInArrow(_add, schema)
-    counts = np.zeros((COUNTERS // SLICE, SLICE), dtype=np.int64)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counters = min(max(1 << (size // BYTES_COUNTED).bit_length(), FEWEST_COUNTERS), MOST_COUNTERS)
+    schema = "part long, counts binary"
+    rows = docs.select("text").mapInArrow(_count(counters), schema).groupBy("part").applyInArrow(_add, schema)
+    counts = np.zeros((counters // SLICE, SLICE), dtype=np.float32)
     for row in rows.collect():
-        counts[row["part"]] = row["counts"]
+        counts[row["part"]] = np.frombuffer(row["counts"], dtype=np.float32)
     usual = np.median(counts)
     above = counts.ravel() - usual
     return np.where(above > 4 * np.sqrt(usual) + 1, above, 0).astype(np.float32)
@@ -86,7 +99,7 @@ def _prefixes(frequent: np.ndarray, percent: int):
             for first, offsets, hashes in shingle_sets(batch["text"]):
                 n = np.diff(offsets)
                 row = np.repeat(np.arange(len(n)), n)
-                often = frequent[_slot(hashes)]
+                often = frequent[_slot(hashes, len(frequent))]
                 order = np.lexsort((hashes, often, row))
                 place = np.arange(len(row)) - offsets[row]
                 least = -(-percent * n // 100)
