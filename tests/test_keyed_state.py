@@ -1,8 +1,10 @@
 """Keyed state on streams: the same rows as on a table, however the stream is
 cut, and across stops."""
 
+import itertools
 import math
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,7 @@ from rollstream.operators.rolling import (
 )
 from rollstream.operators.udf import ordered_fold
 from rollstream.plans.streams import smoothed, smoothed_temperatures, temperature_changes, temperature_jump_alerts
+from rollstream.streaming import keyed
 from rollstream.streaming.batches import BatchFold
 from rollstream.streaming.run import drain_to_table
 from tests.helpers import bag
@@ -82,6 +85,47 @@ def test_smoothing_by_hand(spark):
     assert found == {("a", 1): None, ("a", 2): 10.0, ("a", 3): 10.0, ("a", 4): 12.0, ("b", 1): 5.0}
 
 
+class Kept:
+    """The state of one key."""
+
+    value = None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_rows_of_a_busy_key_pass_in_parts_and_are_sorted_on_disk(monkeypatch):
+    monkeypatch.setattr(keyed, "SORT_MB", 1)
+    state = T.StructType([T.StructField("n", T.LongType()), T.StructField("total", T.LongType())])
+    fold = keyed.OrderedReducer(
+        ["n"], lambda r: (r["n"],), lambda acc, r: (acc[0] + r["n"],), lambda r, acc: [r["n"], *acc], ["n", "total"], {"n"}, state, True
+    )
+    fold.state = Kept()
+    numbers = [n * 7919 % 100_003 for n in range(100_003)] + [5, 6]
+    parts = (pd.DataFrame({"record": [{"n": n} for n in numbers[a : a + 5000]]}) for a in range(0, len(numbers), 5000))
+    found = list(fold.handleInputRows(("k",), parts, None))
+    assert max(map(len, found)) == keyed.ROWS_A_PART
+    rows = pd.concat(found)
+    assert rows["n"].tolist() == list(range(100_003))
+    assert rows["total"].tolist() == list(itertools.accumulate(range(100_003)))
+    assert fold.state.value == (100_002, sum(range(100_003)))
+
+
+def test_null_and_large_numbers_as_keys_and_values_on_a_stream(spark, scratch):
+    big = 2**60 + 1
+    rows = [(1, None, big), (2, 7, None), (3, None, None), (4, 7, big + 1), (5, None, big)]
+    spark.createDataFrame(rows, "n long, k long, x long").coalesce(1).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("n long, k long, x long").parquet(f"{scratch}/in")
+    args = (["k"], ["n"], lambda r: (1,), lambda acc, r: (acc[0] + 1,), ["c"], "n long, k long, x long, c long", ["n", "k", "x"])
+    found = drain_to_table(spark, ordered_fold(stream, *args, acc_schema="c long"), "numbers", f"{scratch}/job")
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, None, big, 1), (2, 7, None, 1), (3, None, None, 2), (4, 7, big + 1, 2), (5, None, big, 3)
+    ]
+
+
 def test_a_fold_over_a_stream_needs_the_type_of_its_state(spark, sf001):
     stream = spark.readStream.schema("k string, n long").parquet(f"{sf001}/readings.[p]arquet")
     with pytest.raises(ValueError, match="acc_schema"):
