@@ -60,7 +60,8 @@ def _count(counters: int):
         counts = np.zeros(counters, dtype=np.uint32)
         for batch in batches:
             for _, _, hashes in shingle_sets(batch["text"]):
-                counts += np.bincount(_slot(hashes, counters), minlength=counters).astype(np.uint32)
+                slots, number = np.unique(_slot(hashes, counters), return_counts=True)
+                counts[slots] += number.astype(np.uint32)
         for part in np.flatnonzero(counts.reshape(-1, SLICE).any(axis=1)).tolist():
             yield pa.RecordBatch.from_pydict({"part": [part], "counts": [counts[part * SLICE : (part + 1) * SLICE].tobytes()]})
 

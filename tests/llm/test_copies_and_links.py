@@ -4,6 +4,7 @@ against a brute-force version."""
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 
 from rollstream.llm import exact_copies, repeats, shingle_join, vector_links
 from rollstream.llm.components import connected_components
+from rollstream.llm.shingles import shingle_sets
 from tests.llm.conftest import sentence
 
 
@@ -205,3 +207,15 @@ def test_candidates_grow_with_the_group(spark, monkeypatch):
         shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).count()
         counts.append(sum(compared))
     assert counts[1] < 3 * counts[0] and counts[1] < 6000, counts
+
+
+def test_shingles_of_many_texts_take_little_memory_at_a_time():
+    texts = pa.array([" ".join(str(n * k) for n in range(8000)) for k in range(1, 129)])
+    tracemalloc.start()
+    try:
+        found = sum(len(hashes) for _, _, hashes in shingle_sets(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 128 * 7996
+    assert peak < 48 << 20
