@@ -69,6 +69,16 @@ def test_repeated_passages(odd_docs, odd_rows, monkeypatch, most_texts):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == want
 
 
+def test_a_repeat_far_into_a_long_text(spark):
+    """401 dashes across the 2 MiB mark hold the same 400 bytes twice."""
+    letters = "".join(random.Random(8).choices("abcdefghij", k=(1 << 21) + 1000))
+    start = (1 << 21) - 200
+    text = letters[:start] + "-" * 401 + letters[start:]
+    found = repeats.remove_repeats(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (found.n_bytes, found.n_removed, found.n_spans) == (len(text), 401, 1)
+    assert bytes(found.kept) == letters.encode()
+
+
 def test_suffixes_are_sorted_as_text():
     pick = random.Random(5)
     passage = bytes(pick.choices(b"ab", k=900))
